@@ -96,7 +96,10 @@ def first_per_complaint(df: DataFrame, order: Sequence[str]) -> DataFrame:
     else:
         first = F.min(F.struct(*[F.col(c) for c in order])).alias("first")
         firsts = df.groupBy("complaint_id").agg(first).select("first.*")
-    return df.join(firsts.select(*order), on=list(order), how="left_semi")
+    # The lookup holds one row per complaint, so it is never small enough to
+    # broadcast at scale; a sort-merge join also keeps the heavy parsing
+    # expressions and everything downstream in separate compiled stages.
+    return df.join(firsts.select(*order).hint("merge"), on=list(order), how="left_semi")
 
 
 def trim_text(df: DataFrame) -> DataFrame:
