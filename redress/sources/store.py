@@ -84,8 +84,16 @@ class StoredTable:
         entry = self.spark.createDataFrame([(time.time_ns(), version, kind, segment, tag)], _LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self._log_path)
 
-    def replace(self, df: DataFrame, tag: str | None = None) -> str:
-        """Write ``df`` as the new current version; earlier versions stay on disk untouched."""
+    def replace(self, df: DataFrame, tag: str | None = None) -> str | None:
+        """Write ``df`` as the new current version; earlier versions stay on disk untouched.
+
+        With a ``tag`` the call is idempotent: when the current version was
+        written under the same tag, nothing is written again.
+        """
+        if tag is not None:
+            current = [e for e in self._entries() if e.kind == "replace"]
+            if current and current[-1].tag == tag:
+                return None
         segment = self._write_segment(df)
         self._record(segment, "replace", segment, tag)
         return segment
