@@ -11,13 +11,14 @@ def round_ratio(numerator: Column, denominator: Column, digits: int) -> Column:
 
     The rounding is done in integers, ``sign(a) * ((2|a| 10^d + b) div 2b)``,
     then divided by ``10^d`` as a double. NULL when the denominator is 0 or NULL.
-    Inputs are whole numbers (counts and sums of integer columns).
+    Inputs are whole numbers (counts and sums of integer columns); the
+    arithmetic is exact DECIMAL(38,0), so large pair counts do not overflow.
     """
-    a = numerator.cast("long")
-    b = denominator.cast("long")
+    a = numerator.cast("decimal(38,0)")
+    b = denominator.cast("decimal(38,0)")
     scale = 10**digits
-    num = (F.lit(2) * F.abs(a) * F.lit(scale) + b).cast("decimal(38,0)")
-    den = (F.lit(2) * b).cast("decimal(38,0)")
+    num = (F.abs(a) * F.lit(2 * scale) + b).cast("decimal(38,0)")
+    den = (b * F.lit(2)).cast("decimal(38,0)")
     units = F.sign(a).cast("long") * F.floor(num / den).cast("long")
     return F.when(b != 0, units.cast("double") / F.lit(float(scale)))
 

@@ -46,7 +46,8 @@ def canonical_sources(columns: Sequence[str]) -> dict[str, str]:
     """Map each canonical column to the first raw column whose header normalizes to it."""
     found: dict[str, str] = {}
     for raw in columns:
-        canonical = CANONICAL_COLUMNS.get(normalize_header_name(raw))
+        normalized = normalize_header_name(raw)
+        canonical = CANONICAL_COLUMNS.get(normalized, normalized if normalized in CANONICAL else None)
         if canonical and canonical not in found:
             found[canonical] = raw
     return found
