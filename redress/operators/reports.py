@@ -16,16 +16,16 @@ from pyspark.sql import functions as F
 from redress.functions.numbers import percent, round_ratio
 from redress.functions.text import short_product_label
 
-_ONE = F.lit(1)
+
 
 
 def _rows():
-    return F.count(_ONE).alias("complaints")
+    return F.count(F.lit(1)).alias("complaints")
 
 
 def monthly_product_trends(e: DataFrame) -> DataFrame:
     """Volume and untimely share per (year_month, product); months are not filled."""
-    g = e.groupBy("year_month", "product").agg(_rows(), F.sum(_ONE - F.col("is_timely")).alias("untimely"))
+    g = e.groupBy("year_month", "product").agg(_rows(), F.sum(F.lit(1) - F.col("is_timely")).alias("untimely"))
     return g.select(
         "year_month", "product", "complaints", percent(F.col("untimely"), F.col("complaints")).alias("untimely_pct")
     ).orderBy("year_month", F.col("complaints").desc(), F.col("product").asc_nulls_first())

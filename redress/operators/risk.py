@@ -23,7 +23,10 @@ UNTIMELY_SATURATION = 0.05
 VOLUME_WEIGHT, GROWTH_WEIGHT, UNTIMELY_WEIGHT = 50.0, 30.0, 20.0
 
 RISK_COLUMNS = ["product", "issue", "recent_90d", "prior_90d", "growth_pct", "untimely_pct", "risk_score"]
-_TIE_ORDER = [F.col("product").asc_nulls_first(), F.col("issue").asc_nulls_first()]
+
+
+def _tie_order():
+    return [F.col("product").asc_nulls_first(), F.col("issue").asc_nulls_first()]
 
 
 def window_bounds(e: DataFrame) -> DataFrame:
@@ -91,7 +94,7 @@ def issue_growth(counts: DataFrame, min_recent: int = MIN_RECENT) -> DataFrame:
         "recent_90d",
         "prior_90d",
         percent(F.col("recent_90d") - F.col("prior_90d"), F.col("growth_floor"), 1).alias("growth_pct"),
-    ).orderBy(F.col("growth_pct").desc(), *_TIE_ORDER)
+    ).orderBy(F.col("growth_pct").desc(), *_tie_order())
 
 
 def risk_score(counts: DataFrame, min_recent: int = MIN_RECENT) -> DataFrame:
@@ -124,12 +127,12 @@ def risk_score(counts: DataFrame, min_recent: int = MIN_RECENT) -> DataFrame:
 
 def emerging_risks(scores: DataFrame, limit: int = 25) -> DataFrame:
     """The ``limit`` highest rounded scores; ties by product, then issue with NULL first."""
-    return scores.orderBy(F.col("risk_score").desc(), *_TIE_ORDER).limit(limit)
+    return scores.orderBy(F.col("risk_score").desc(), *_tie_order()).limit(limit)
 
 
 def leading_risks(risks: DataFrame, k: int = 7) -> DataFrame:
     """First ``k`` rows of the report, re-sorted so the largest score comes last."""
-    top = risks.orderBy(F.col("risk_score").desc(), *_TIE_ORDER).limit(k)
+    top = risks.orderBy(F.col("risk_score").desc(), *_tie_order()).limit(k)
     return top.orderBy(
         F.col("risk_score").asc(), F.col("product").desc_nulls_last(), F.col("issue").desc_nulls_last()
     )

@@ -20,7 +20,10 @@ from redress.sources.store import complaints_table
 from redress.sources.tables import complaint_rows
 
 OVERVIEW_COLUMNS = ["complaints", "companies", "products", "timely_pct", "narrative_pct", "min_date", "max_date"]
-RISK_ORDER = [F.col("risk_score").desc(), F.col("product").asc_nulls_first(), F.col("issue").asc_nulls_first()]
+
+
+def _risk_order() -> list:
+    return [F.col("risk_score").desc(), F.col("product").asc_nulls_first(), F.col("issue").asc_nulls_first()]
 
 
 def _report_orders() -> dict[str, list]:
@@ -28,7 +31,7 @@ def _report_orders() -> dict[str, list]:
         "monthly_product_trends": [F.col("year_month"), F.col("complaints").desc(), F.col("product").asc_nulls_first()],
         "company_response_scorecard": [F.col("complaints").desc(), F.col("company")],
         "state_product_mix": [F.col("complaints").desc(), F.col("state"), F.col("product")],
-        "emerging_risks": RISK_ORDER,
+        "emerging_risks": _risk_order(),
     }
 
 
@@ -66,7 +69,7 @@ def export_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the emerging-risk report as one headed CSV and read it back in order."""
     report = risk.emerging_risks(risk.risk_score(risk.period_counts(eligible_complaints(spark, data_dir))))
     root = fresh_dir(spark, "report")
-    exports.write_report_csv(report, root, RISK_ORDER)
+    exports.write_report_csv(report, root, _risk_order())
     return exports.read_report_csv(spark, root, report.schema)
 
 
