@@ -1,4 +1,4 @@
 -- Export order of the sample.
 SELECT complaint_id, date_received,
        row_number() OVER (ORDER BY date_received, complaint_id) AS export_position
-FROM {{sampled_complaints}} s
+FROM {{sample_members}} s

@@ -1,2 +1,2 @@
 -- The lowest-hash sample of eligible complaints.
-SELECT complaint_id, sample_key FROM {{sampled_complaints}} s
+SELECT complaint_id, sample_key FROM {{sample_members}} s
