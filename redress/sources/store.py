@@ -32,6 +32,13 @@ _LOG_SCHEMA = T.StructType(
 )
 
 
+class _Entry:
+    __slots__ = ("seq", "version", "kind", "segment", "tag")
+
+    def __init__(self, seq, version, kind, segment, tag):
+        self.seq, self.version, self.kind, self.segment, self.tag = seq, version, kind, segment, tag
+
+
 class StoredTable:
     """A replaceable, appendable table at ``root`` in a given file format."""
 
@@ -44,6 +51,7 @@ class StoredTable:
         self.partition_by = list(partition_by)
         self.options = dict(options or {})
         self.read_schema = read_schema
+        self._known: list | None = None
 
     @property
     def _log_path(self) -> str:
@@ -53,10 +61,13 @@ class StoredTable:
         return self.spark.read.schema(_LOG_SCHEMA).parquet(self._log_path)
 
     def _entries(self) -> list:
-        try:
-            return self._log().orderBy("seq").collect()
-        except AnalysisException:
-            return []
+        """Log entries in write order; read once, then kept current by this object's own writes."""
+        if self._known is None:
+            try:
+                self._known = [tuple(r) for r in self._log().orderBy("seq").collect()]
+            except AnalysisException:
+                self._known = []
+        return [_Entry(*e) for e in self._known]
 
     def exists(self) -> bool:
         return any(e.kind == "replace" for e in self._entries())
@@ -81,8 +92,11 @@ class StoredTable:
         return segment
 
     def _record(self, version: str, kind: str, segment: str, tag: str | None) -> None:
-        entry = self.spark.createDataFrame([(time.time_ns(), version, kind, segment, tag)], _LOG_SCHEMA)
+        row = (time.time_ns(), version, kind, segment, tag)
+        entry = self.spark.createDataFrame([row], _LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self._log_path)
+        self._entries()
+        self._known.append(row)
 
     def replace(self, df: DataFrame, tag: str | None = None) -> str | None:
         """Write ``df`` as the new current version; earlier versions stay on disk untouched.
