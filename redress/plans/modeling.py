@@ -131,10 +131,12 @@ def train_model(e: DataFrame, model_dir: str, output_dir: str, max_rows: int | N
     """Whole training job over an analysis table; returns the one-row metrics record.
 
     Writes the model folder, the metrics record (JSON), the classification
-    report (CSV) and the 30 top features (CSV).
+    report (CSV) and the 30 top features (CSV). The model rows, the capped
+    rows, the split and the test scores are each checkpointed once, so the
+    cleaning behind them runs a single time.
     """
     spark = e.sparkSession
-    rows = features.label_relief(e)
+    rows = features.label_relief(e).checkpoint()
     features.require_two_classes(rows)
     capped = sampling.cap_rows(rows, max_rows, seed).checkpoint()
     split = sampling.stratified_split(capped, 0.2, seed).checkpoint()
