@@ -35,6 +35,12 @@ def land_extract_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed
 
 
+def archive_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archives that land no rows, each with the reason: missing download, not a ZIP, or no CSV member."""
+    status = archives.archive_status(extract_archives(spark, data_dir))
+    return status.filter(status.status == "rejected").select("archive_id", "archive_name", "reason")
+
+
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every header name found in the archives with its normalized and canonical name."""
     return archives.header_map(archives.archive_headers(extract_archives(spark, data_dir)))
