@@ -14,8 +14,9 @@ WHITESPACE_CLASS = (
     r"[\t\n\x0B\f\r \x1C-\x1F\x85\xA0\x{1680}\x{2000}-\x{200A}"
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
+# The same 29 characters as a plain string, for trimming and translation.
+WHITESPACE_CHARS = "".join(chr(c) for c in range(0x110000) if chr(c).isspace())
 _EDGE_WHITESPACE = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
-_WORD = "[^" + WHITESPACE_CLASS[1:] + "+"
 
 LONG_CREDIT_PRODUCT = "Credit reporting or other personal consumer reports"
 SHORT_CREDIT_PRODUCT = "Credit reporting"
@@ -28,13 +29,22 @@ def null_if_missing(col: Column) -> Column:
 
 
 def strip_whitespace(col: Column) -> Column:
-    """Remove leading and trailing white space; NULL stays NULL."""
-    return F.regexp_replace(col, F.lit(_EDGE_WHITESPACE), F.lit(""))
+    """Remove leading and trailing white space; NULL stays NULL.
+
+    Spark's trim with a character set looks only at the two ends, so long
+    narratives cost no more than short ones.
+    """
+    return F.trim(col, F.lit(WHITESPACE_CHARS))
 
 
 def word_count(col: Column) -> Column:
-    """Number of maximal runs of non-whitespace characters; 0 for NULL."""
-    return F.coalesce(F.regexp_count(col, F.lit(_WORD)), F.lit(0)).cast("int")
+    """Number of maximal runs of non-whitespace characters; 0 for NULL.
+
+    Every white-space character is first mapped to a space, so the count is a
+    scan for a single-character class.
+    """
+    spaced = F.translate(col, WHITESPACE_CHARS, " " * len(WHITESPACE_CHARS))
+    return F.coalesce(F.regexp_count(spaced, F.lit("[^ ]+")), F.lit(0)).cast("int")
 
 
 def first_words(col: Column, n: int) -> Column:

@@ -97,7 +97,10 @@ def first_per_complaint(df: DataFrame, order: Sequence[str]) -> DataFrame:
     else:
         first = F.min(F.struct(*[F.col(c) for c in order])).alias("first")
         firsts = df.groupBy("complaint_id").agg(first).select("first.*")
-    return df.join(firsts.select(*order), on=list(order), how="left_semi")
+    # Shuffle both sides by the ordinal and build a hash of the narrow ordinal
+    # list: the wide lines are never sorted, the text work downstream runs in
+    # every shuffle partition, and the build side holds only ordinals.
+    return df.join(firsts.select(*order).hint("shuffle_hash"), on=list(order), how="left_semi")
 
 
 def trim_text(df: DataFrame) -> DataFrame:
