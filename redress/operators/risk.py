@@ -44,12 +44,14 @@ def period_counts(e: DataFrame) -> DataFrame:
     """Per (product, issue): recent_90d, prior_90d and recent_untimely, the untimely recent rows.
 
     Every group present in the table appears, also with zero counts; a NULL
-    issue is a group.
+    issue is a group. The daily pre-aggregate (bounded by groups x days) is
+    checkpointed when this is called, so the anchor date, the counts and any
+    later scoring read it instead of recomputing the table.
     """
     daily = e.groupBy("product", "issue", "date_received").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.lit(1) - F.col("is_timely")).alias("untimely"),
-    )
+    ).checkpoint()
     latest = daily.select(F.max("date_received")).scalar()
     day = F.col("date_received")
     recent = day >= F.date_sub(latest, RECENT_DAYS - 1)

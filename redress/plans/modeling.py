@@ -60,7 +60,7 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    capped = sampling.cap_rows(_model_rows(spark, data_dir), DEFAULT_MODEL_ROWS, RANDOM_STATE)
+    capped = sampling.cap_rows(_model_rows(spark, data_dir), DEFAULT_MODEL_ROWS, RANDOM_STATE).checkpoint()
     return sampling.stratified_split(capped.select("complaint_id", LABEL), 0.2, RANDOM_STATE).select(
         "complaint_id", LABEL, "split"
     )
