@@ -44,12 +44,11 @@ class StoredTable:
 
     def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet",
                  partition_by: Sequence[str] = (), options: dict | None = None,
-                 read_schema: T.StructType | None = None, cluster_by: Sequence[str] = ()):
+                 read_schema: T.StructType | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.fmt = fmt
         self.partition_by = list(partition_by)
-        self.cluster_by = list(cluster_by)
         self.options = dict(options or {})
         self.read_schema = read_schema
         self._known: list | None = None
@@ -86,11 +85,11 @@ class StoredTable:
 
     def _write_segment(self, df: DataFrame) -> str:
         segment = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        if self.partition_by and self.cluster_by:
-            # Range-partition on (partition columns, cluster columns): each task
-            # writes a contiguous run of partitions, and a large partition value
-            # is still split over several tasks by the cluster columns.
-            df = df.repartitionByRange(*self.partition_by, *self.cluster_by)
+        if self.partition_by:
+            # Rebalance by the partition columns: rows of one partition value go
+            # to few tasks (few files each), and adaptive execution splits an
+            # oversized value and merges small ones, with no extra pass.
+            df = df.hint("rebalance", *self.partition_by)
         writer = df.write.mode("errorifexists").format(self.fmt).options(**self.options)
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
@@ -152,7 +151,7 @@ class StoredTable:
 
 def complaints_table(spark: SparkSession, root: str) -> StoredTable:
     """The stored complaints table: Parquet, partitioned by ``year_month``."""
-    return StoredTable(spark, root, "parquet", partition_by=["year_month"], cluster_by=["complaint_id"])
+    return StoredTable(spark, root, "parquet", partition_by=["year_month"])
 
 
 def months_between_filter(date_from: str | None, date_to: str | None):
