@@ -14,6 +14,7 @@ def _clean(spark, rows):
 
 
 def test_three_row_transform(spark):
+    # Made-up complaint lines: banks, states and narratives are invented for the test.
     rows = [
         dict(complaint_id="101", date_received="2025-01-05", date_sent_to_company="2025-01-06", product="Credit card",
              issue="Fees", company="Bank A", state="MA", timely_response="Yes",
@@ -34,6 +35,7 @@ def test_three_row_transform(spark):
     assert got[101].sub_product is None and got[101].zip_code is None
 
 
+# A made-up valid line that the cases below vary.
 BASE = dict(date_received="2025-03-01", product="Home loan", company="Bank", timely_response="Yes")
 
 

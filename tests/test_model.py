@@ -12,6 +12,7 @@ from redress.schema import FEATURES, LABEL
 
 
 def test_label_relief_keeps_exact_closing_responses(spark):
+    # Made-up complaints, one per company response.
     responses = ["Closed with explanation", "Closed with monetary relief", "Closed with non-monetary relief",
                  "closed with MONETARY relief", "Closed", "In progress", None]
     e = clean_rows(spark, [dict(complaint_id=i, company_response=r, product="P", company="C", state="N/A", tags="")
@@ -72,6 +73,7 @@ def _newton(X, y):
 
 @pytest.fixture(scope="module")
 def small_problem(spark):
+    """Made-up model rows: invented companies and channels with a learnable relief rate."""
     rng = np.random.default_rng(5)
     companies = [f"co{i}" for i in range(6)] + ["rare1", "rare2"]
     values, labels = [], []

@@ -10,6 +10,7 @@ from redress.operators import reports, risk
 
 
 def _counts(spark, groups):
+    """Made-up period counts per invented (product, issue) group."""
     rows = [(f"P{i}", f"I{i}", r, p, u) for i, (r, p, u) in enumerate(groups)]
     return spark.createDataFrame(rows, "product string, issue string, recent_90d long, prior_90d long, recent_untimely long")
 
