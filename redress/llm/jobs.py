@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from redress.llm import contamination, language, mixing, near_duplicates, passages, quality
+from redress.llm import contamination, language, lines, mixing, near_duplicates, passages, quality
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -73,3 +73,9 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to, and whether it is the one to keep."""
     return near_duplicates.near_duplicate_groups(table(spark, data_dir, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that nearly or wholly repeat an earlier one."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return lines.remove_repeated_lines(docs)

@@ -3,11 +3,12 @@
 Candidates come as ``(key, id, size)``: rows with a key in common may be
 similar. In a group of a thousand near copies every pair shares keys, so pairs
 are not listed. Instead each bucket has a hub, the member that shares the most
-keys with others; members are verified against it. Two members that both link
-to the hub are in one group, whatever their own similarity. What remains are
-pairs with a member that the hub does not reach, and of those only the ones
-whose similarity can still be high enough by their sizes and by the number of
-shingles that any other candidate has. No link between groups is lost.
+keys with others, and members are verified against it. Two members that both
+link to the hub are in one group, whatever their own similarity. Members that
+the hub does not reach are compared with the others of their bucket: in small
+buckets pair by pair, in large ones by their differences from the hub, from
+which the exact similarity of any two members follows inside the join. So a
+join puts out links, not pairs, and no link between groups is lost.
 """
 
 from __future__ import annotations
@@ -22,14 +23,10 @@ from pyspark.sql import functions as F
 from redress.llm.frames import stored
 from redress.llm.tokens import shingle_sets
 
-#: Buckets up to this size skip the count of shared shingles: their pairs are few.
+#: Up to this size, the pairs that a bucket's hub leaves open are listed.
 SMALL_BUCKET = 16
 
 
-def _similar_size(a: Column, b: Column, percent: int) -> Column:
-    return (100 * F.least(a, b)) >= percent * F.greatest(a, b)
-
-
 def verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose five-word shingle sets have a Jaccard similarity of at least ``percent`` %.
 
@@ -52,18 +49,43 @@ def verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return joined.mapInArrow(check, "a long, b long").distinct()
 
 
-def _shared_sizes(texts: DataFrame, ids: DataFrame) -> DataFrame:
-    """``(id, shared)``: how many shingles of each row any other of the rows has too."""
+def _differences(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``(id, hub, size, common, lost, extra)``: the shingles that only the hub has, and only the member."""
+    joined = pairs.join(texts, "id").join(texts.select(F.col("id").alias("hub"), F.col("text").alias("hub_text")), "hub")
 
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, shingles in shingle_sets(batch.column(1)):
-                keys = pa.array(np.full(len(shingles), batch.column(0)[row].as_py()), pa.int64())
-                yield pa.RecordBatch.from_arrays([keys, pa.array(shingles.view(np.int64))], names=["id", "shingle"])
-
-    rows = texts.join(ids, "id", "left_semi").select("id", "text").mapInArrow(explode, "id long, shingle long")
-    common = rows.groupBy("shingle").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
-    return rows.join(common, "shingle", "left_semi").groupBy("id").agg(F.count("*").alias("shared"))
+            sizes, common, lost, extra = [], [], [], []
+            for (_, own), (_, hub) in zip(shingle_sets(batch.column(2)), shingle_sets(batch.column(3)), strict=True):
+                extra.append(np.setdiff1d(own, hub, assume_unique=True).view(np.int64))
+                lost.append(np.setdiff1d(hub, own, assume_unique=True).view(np.int64))
+                sizes.append(len(own))
+                common.append(len(own) - len(extra[-1]))
+            arrays = [pa.array(sizes, pa.int64()), pa.array(common, pa.int64()), *(pa.array(x, pa.list_(pa.int64())) for x in (lost, extra))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *arrays], names=["id", "hub", "size", "common", "lost", "extra"])
+
+    schema = "id long, hub long, size long, common long, lost array<long>, extra array<long>"
+    return joined.select("id", "hub", "text", "hub_text").mapInArrow(compare, schema)
+
+
+def _links_by_difference(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links of the members that their hub does not reach; ``members`` has distinct ``(id, hub, near)``."""
+    known = stored(_differences(members.select("id", "hub"), texts).join(members, ["id", "hub"]), "hub-differences")
+    far = known.where(~F.col("near")).select("hub", *[F.col(c).alias(f"far_{c}") for c in known.columns if c not in ("hub", "near")])
+
+    def similar(common: Column) -> Column:
+        return (100 + percent) * common >= percent * (F.col("size") + F.col("far_size"))
+
+    # Both sets hold the hub's shingles that neither has lost, and what both have besides.
+    hub_size = F.col("common") + F.size("lost")
+    at_most = F.least("common", "far_common") + F.least(F.size("extra"), F.size("far_extra"))
+    exactly = hub_size - F.size(F.array_union("lost", "far_lost")) + F.size(F.array_intersect("extra", "far_extra"))
+    linked = (F.col("far.hub") == F.col("known.hub")) & similar(at_most) & similar(exactly)
+    far, known = far.alias("far"), known.alias("known")
+    # One link to a member that the hub reaches joins the hub's group, so the first one found is enough.
+    joining = far.join(known.where("near"), linked, "left_semi").select(F.col("far_id").alias("a"), F.col("hub").alias("b"))
+    among = far.join(known.where("NOT near"), linked & (F.col("far_id") < F.col("id"))).select(F.col("far_id").alias("a"), F.col("id").alias("b"))
+    return joining.unionByName(among)
 
 
 def similar_links(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -72,7 +94,7 @@ def similar_links(members: DataFrame, texts: DataFrame, percent: int) -> DataFra
     ``members`` has distinct ``(key, id, size)``, ``size`` being the number of
     distinct shingles; ``texts`` has the ``(id, text)`` of all members.
     """
-    counts = members.groupBy("key").agg(F.count("*").alias("bucket"), F.min("size").alias("smallest")).where("bucket > 1")
+    counts = members.groupBy("key").agg(F.count("*").alias("bucket")).where("bucket > 1")
     members = stored(members.join(counts, "key"), "bucket-members")
     weight = members.groupBy("id").agg(F.sum("bucket").alias("weight"))
     hubs = members.join(weight, "id").groupBy("key").agg(F.max(F.struct("weight", (-F.col("id")).alias("minus"), "id")).alias("hub"))
@@ -86,24 +108,19 @@ def similar_links(members: DataFrame, texts: DataFrame, percent: int) -> DataFra
     members = members.withColumn("near", F.coalesce("near", F.col("id") == F.col("hub")))
     open_keys = members.where(~F.col("near") & (F.col("bucket") > 2)).select("key").distinct()
     members = stored(members.join(open_keys, "key", "left_semi"), "open-buckets")
-    large = members.where(F.col("bucket") > SMALL_BUCKET).select("id").distinct()
-    shared = _shared_sizes(texts, large)
-    members = members.join(shared, "id", "left").withColumn("shared", F.when(F.col("bucket") > SMALL_BUCKET, F.coalesce("shared", F.lit(0))).otherwise(F.col("size")))
-    # Of two sets with s shingles in common the similarity is s / (m + n - s).
-    reachable = (100 + percent) * F.col("shared") >= percent * (F.col("size") + F.col("smallest"))
-    members = stored(members.where(reachable).select("key", "id", "size", "hub", "near", "shared"), "open-members")
-
-    far = members.where(~F.col("near")).select("key", *[F.col(c).alias(f"far_{c}") for c in ("id", "size", "shared")])
-    enough = (100 + percent) * F.least("shared", "far_shared") >= percent * (F.col("size") + F.col("far_size"))
-    rest = far.join(members, "key").where(
-        (F.col("id") != F.col("hub"))
+
+    large = members.where(F.col("bucket") > SMALL_BUCKET).select("id", "hub", "near").distinct()
+    by_difference = stored(_links_by_difference(large, texts, percent), "difference-links")
+
+    small = members.where((F.col("bucket") <= SMALL_BUCKET) & (F.col("id") != F.col("hub")))
+    far = small.where(~F.col("near")).select("key", F.col("id").alias("far_id"), F.col("size").alias("far_size"))
+    rest = far.join(small, "key").where(
+        (F.col("far_id") != F.col("id"))
         & (F.col("near") | (F.col("far_id") < F.col("id")))
-        & (F.col("far_id") != F.col("id"))
-        & _similar_size(F.col("size"), F.col("far_size"), percent)
-        & enough
+        & (100 * F.least("size", "far_size") >= percent * F.greatest("size", "far_size"))
     )
     rest = rest.select(F.least("id", "far_id").alias("a"), F.greatest("id", "far_id").alias("b")).distinct()
-    return near.unionByName(stored(verified(rest, texts, percent), "other-links"))
+    return near.unionByName(by_difference).unionByName(stored(verified(rest, texts, percent), "other-links"))
 
 
 def _joined_locally(edges: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -70,7 +70,7 @@ def _spans(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.nd
 
 def _span_rows(batches: Iterator[pa.RecordBatch], repeated: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids = batch.column(0).to_numpy(zero_copy_only=False)
+        ids, keys = (batch.column(k).to_numpy(zero_copy_only=False) for k in (0, 2))
         rows: list[tuple] = []
         size = 0
         for row, value, begin, end, _ in _spans(batch.column(1)):
@@ -78,7 +78,7 @@ def _span_rows(batches: Iterator[pa.RecordBatch], repeated: np.ndarray | None =
                 keep = may_hold(repeated, value)
                 value, begin, end = value[keep], begin[keep], end[keep]
             if len(value):
-                rows.append((np.full(len(value), ids[row]), value.view(np.int64), begin, end))
+                rows.append((np.full(len(value), ids[row]), np.full(len(value), keys[row]), value.view(np.int64), begin, end))
                 size += len(value)
             if size > 100_000:
                 yield _record(rows)
@@ -88,32 +88,25 @@ def _span_rows(batches: Iterator[pa.RecordBatch], repeated: np.ndarray | None =
 
 
 def _record(rows: list[tuple]) -> pa.RecordBatch:
-    key, span, begin, end = (np.concatenate(x) for x in zip(*rows, strict=True))
+    doc, row, span, begin, end = (np.concatenate(x) for x in zip(*rows, strict=True))
     return pa.RecordBatch.from_arrays(
-        [pa.array(key, pa.int64()), pa.array(span), pa.array(begin, pa.int32()), pa.array(end, pa.int32())],
-        names=["id", "span", "begin", "end"],
+        [pa.array(doc, pa.int64()), pa.array(row, pa.int64()), pa.array(span), pa.array(begin, pa.int32()), pa.array(end, pa.int32())],
+        names=["id", "row", "span", "begin", "end"],
     )
 
 
-_SPAN_ROW = "id long, span long, begin int, end int"
+_SPAN_ROW = "id long, row long, span long, begin int, end int"
 
 
-def repeated_sentences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``(id, begins, ends)``: the first and last sentence of each non-first occurrence, by document."""
-    texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).where("id IS NOT NULL AND text IS NOT NULL")
-    place = F.struct("id", "begin")
-    first = (
-        texts.mapInArrow(_span_rows, _SPAN_ROW)
-        .groupBy("span")
-        .agg(F.min(place).alias("first"), F.count("*").alias("n"))
-        .where("n > 1")
-        .select("span", "first")
-    )
-    first = stored(first, "repeated-spans")
-    shared = docs.sparkSession.sparkContext.broadcast(key_filter(first, "span"))
+def repeated_spans(texts: DataFrame) -> DataFrame:
+    """``(row, spans)``: the first and last sentence of each span that occurred before; ``texts`` has ``(id, text, row)``."""
+    place = F.struct("id", "row", "begin")
+    first = texts.mapInArrow(_span_rows, _SPAN_ROW).groupBy("span").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    first = stored(first.where("first < last").select("span", "first"), "repeated-spans")
+    shared = texts.sparkSession.sparkContext.broadcast(key_filter(first, "span"))
     again = texts.mapInArrow(lambda batches: _span_rows(batches, shared.value), _SPAN_ROW)
     later = again.join(first, "span").where(place > F.col("first"))
-    return later.groupBy("id").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
+    return later.groupBy("row").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
 
 
 def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -121,15 +114,16 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
 
     All rows stay: a text that repeats an earlier one whole becomes empty.
     Texts under three sentences or 20 words, null texts and rows with a null
-    id are left as they are. Rows that share an id count as one document each
-    time a span is compared: equal spans at the same place are one occurrence.
+    id are left as they are. Equal rows count as one and lose the same sentences.
     """
     count = "sentences_removed"
-    spans = repeated_sentences(docs, doc_id, text)
-    key, found = unused_name(docs, "id"), unused_name(docs, "spans")
-    spans = spans.select(F.col("id").alias(key), F.col("spans").alias(found))
     kept = [c for c in docs.columns if c.lower() != count]
-    joined = docs.select(*kept).join(spans, F.col(doc_id).cast("long") == F.col(key), "left").drop(key)
+    key, found = unused_name(docs, "row_key"), unused_name(docs, "spans")
+    row_key = F.when(F.col(doc_id).isNotNull(), F.xxhash64(doc_id, text))
+    texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"), row_key.alias("row"))
+    spans = repeated_spans(texts.where("id IS NOT NULL AND text IS NOT NULL"))
+    spans = spans.select(F.col("row").alias(key), F.col("spans").alias(found))
+    joined = docs.select(*kept).withColumn(key, row_key).join(spans, key, "left").drop(key)
     columns = [c for c in joined.columns if c != found]
     schema = T.StructType([*docs.select(*kept).schema.fields, T.StructField(count, T.IntegerType())])
 
