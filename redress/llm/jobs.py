@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from redress.llm import contamination, language, lines, mixing, near_duplicates, passages, quality
+from redress.llm import contamination, language, lines, mixing, near_duplicates, nearest, passages, quality
+from redress.llm import personal_data as documents_pii
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -79,3 +80,15 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
     """Every document without the lines that nearly or wholly repeat an earlier one."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     return lines.remove_repeated_lines(docs)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best matches among all embeddings for every twentieth one."""
+    return nearest.top_by_inner_product(table(spark, data_dir, "embeddings"), F.col("id") % 20 == 0)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in every document: counts by kind and the place of each span."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    found = documents_pii.find_personal_data(docs, documents_pii.train(docs))
+    return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", "base_sha256", "spans")
