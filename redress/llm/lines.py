@@ -156,14 +156,13 @@ def line_classes(texts: DataFrame) -> DataFrame:
     return groups(similar_links(found, stored(lines, "candidate-lines"), PERCENT))
 
 
-def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without lines that match an earlier one, and their number in ``lines_removed``.
+def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", count: str = "lines_removed") -> DataFrame:
+    """``docs`` without lines that match an earlier one, and their number in the column ``count``.
 
     All rows stay; a text may become empty. Null texts and rows with a null id
     are left as they are. Equal rows count as one and lose the same lines.
     """
-    count = "lines_removed"
-    docs = docs.select(*[c for c in docs.columns if c.lower() != count])
+    docs = docs.select(*[c for c in docs.columns if c.lower() != count.lower()])
     key, gone = unused_name(docs, "row_key"), unused_name(docs, "gone")
     row_key = F.when(F.col(doc_id).isNotNull(), F.xxhash64(doc_id, text))
     texts = docs.where(F.col(doc_id).isNotNull() & F.col(text).isNotNull())
