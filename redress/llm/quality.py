@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -76,7 +77,7 @@ def fit_ftrl(examples: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray,
 
     for _ in range(epochs):
         for (index, value), label in zip(examples, labels, strict=True):
-            index, value = np.append(index, size - 1), np.append(value, 1.0)
+            index, value = np.append(index, size - 1), np.append(value, 1.0)  # the bias
             w = weights(index)
             gradient = (_sigmoid(w @ value) - label) * value
             z[index] += gradient - (np.sqrt(n[index] + gradient**2) - np.sqrt(n[index])) / ALPHA * w
@@ -116,13 +117,12 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
         texts.select("label", "text", "place")
         .mapInArrow(features, "place long, label int, index binary, value binary")
         .toArrow()
-        .sort_by([("place", "ascending"), ("index", "ascending")])
     )
-    examples = [
-        (np.frombuffer(index.as_py(), np.int32).astype(np.int64), np.frombuffer(value.as_py(), np.float32).astype(float))
-        for index, value in zip(found["index"], found["value"], strict=True)
-    ]
-    return fit_ftrl(examples, found["label"].to_numpy())
+    # The arrays below are views of the table, which is not copied.
+    order = pc.sort_indices(found, [("place", "ascending"), ("index", "ascending")]).to_pylist()
+    indexes, values = found["index"], found["value"]
+    examples = [(np.frombuffer(indexes[k].as_buffer(), np.int32), np.frombuffer(values[k].as_buffer(), np.float32)) for k in order]
+    return fit_ftrl(examples, found["label"].to_numpy()[order])
 
 
 def score(docs: DataFrame, weights: np.ndarray, text: str = "text", column: str = "score") -> DataFrame:
