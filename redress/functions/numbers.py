@@ -19,7 +19,8 @@ def round_ratio(numerator: Column, denominator: Column, digits: int) -> Column:
     scale = 10**digits
     num = (F.abs(a) * F.lit(2 * scale) + b).cast("decimal(38,0)")
     den = (b * F.lit(2)).cast("decimal(38,0)")
-    units = F.sign(a).cast("long") * F.floor(num / den).cast("long")
+    # Dividing a multiple is exact; Spark rounds other decimal quotients to six places.
+    units = F.sign(a).cast("long") * ((num - num % den) / den).cast("long")
     return F.when(b != 0, units.cast("double") / F.lit(float(scale)))
 
 

@@ -97,10 +97,9 @@ def first_per_complaint(df: DataFrame, order: Sequence[str]) -> DataFrame:
     else:
         first = F.min(F.struct(*[F.col(c) for c in order])).alias("first")
         firsts = df.groupBy("complaint_id").agg(first).select("first.*")
-    # Shuffle both sides by the ordinal and build a hash of the narrow ordinal
-    # list: the wide lines are never sorted, the text work downstream runs in
-    # every shuffle partition, and the build side holds only ordinals.
-    return df.join(firsts.select(*order).hint("shuffle_hash"), on=list(order), how="left_semi")
+    # A merge join spills where a hash of one ordinal per complaint would not
+    # fit, and its shuffle spreads the text work downstream over all tasks.
+    return df.join(firsts.select(*order).hint("merge"), on=list(order), how="left_semi")
 
 
 def trim_text(df: DataFrame) -> DataFrame:
@@ -144,7 +143,9 @@ def eligible(clean: DataFrame, start_date: str = DEFAULT_START_DATE) -> DataFram
     The filter sits above deduplication, so a complaint whose first valid line
     predates the cutoff stays out even if a later copy is dated after it.
     """
-    return clean.filter(F.col("date_received") >= F.lit(start_date).cast("date")).select(*CLEAN)
+    in_range = F.col("date_received") >= F.lit(start_date).cast("date")
+    # The month says the same of a stored table's partitions.
+    return clean.filter(in_range & (F.col("year_month") >= F.lit(start_date[:7]))).select(*CLEAN)
 
 
 def duplicate_keys(df: DataFrame) -> DataFrame:

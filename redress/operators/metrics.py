@@ -47,11 +47,19 @@ def roc_auc(scored: DataFrame, score: str, label: str = LABEL) -> DataFrame:
     per_score = scored.groupBy(score).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg")
     )
+    return auc_of_counts(per_score, score)
+
+
+def auc_of_counts(per_score: DataFrame, score: str) -> DataFrame:
+    """The area from the numbers of positives ``pos`` and negatives ``neg`` at each score.
+
+    Pairs are counted as DECIMAL(38,0): with billions of rows they exceed BIGINT.
+    """
     cumulative = running_sum(per_score, [score], "neg", "neg_upto")
+    pos, neg, upto = (F.col(c).cast("decimal(38,0)") for c in ("pos", "neg", "neg_upto"))
+    below = (F.lit(2) * upto - neg).cast("decimal(38,0)")
     pairs = cumulative.agg(
-        F.sum(F.col("pos") * (F.lit(2) * (F.col("neg_upto") - F.col("neg")) + F.col("neg"))).alias("twice_u"),
-        F.sum("pos").alias("p"),
-        F.sum("neg").alias("n"),
+        F.sum((pos * below).cast("decimal(38,0)")).alias("twice_u"), F.sum(pos).alias("p"), F.sum(neg).alias("n")
     )
     return pairs.select(round_ratio(F.col("twice_u"), F.lit(2) * F.col("p") * F.col("n"), 4).alias("roc_auc"))
 

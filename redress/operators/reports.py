@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from redress.functions.numbers import percent, round_ratio
 from redress.functions.text import short_product_label
+from redress.sources.store import months_between_filter
 
 
 
@@ -178,6 +179,8 @@ def filter_view(
     if date_range is not None and len(date_range) == 2 and all(d is not None for d in date_range):
         start, end = date_range
         view = view.filter(F.col("date_received").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+        if "year_month" in view.columns:
+            view = view.filter(months_between_filter(start, end))
     return view
 
 
@@ -196,12 +199,8 @@ def view_kpis(view: DataFrame) -> DataFrame:
 
 def filter_options(e: DataFrame, fields: Sequence[str] = ("product", "state")) -> DataFrame:
     """Distinct non-NULL values per filter field, numbered in code-point order."""
-    options = None
-    for field in fields:
-        values = e.select(F.lit(field).alias("field"), F.col(field).alias("value")).filter(
-            F.col("value").isNotNull()
-        ).distinct()
-        options = values if options is None else options.unionByName(values)
+    pairs = F.array(*[F.struct(F.lit(field).alias("field"), F.col(field).alias("value")) for field in fields])
+    options = e.select(F.inline(pairs)).filter(F.col("value").isNotNull()).distinct()
     position = F.row_number().over(Window.partitionBy("field").orderBy("value")).cast("int")
     return options.withColumn("position", position).orderBy("field", "position")
 

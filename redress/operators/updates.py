@@ -2,10 +2,9 @@
 
 The merge follows one rule over the whole history (the bulk extract in
 ``row_id`` order, then the batches in ``(batch_id, batch_line)`` order): each
-complaint keeps its first valid line. A *ledger* of complaint numbers already
-seen valid, including those dated before the start date, is kept next to the
-stored table, so a re-sent complaint never replaces or re-enters the table and
-only complaints first seen in the updates are inserted.
+complaint keeps its first valid line. The stored history has every complaint
+ever seen valid, those dated before the start date too, so a re-sent complaint
+is known by its number and only complaints new in the updates are inserted.
 """
 
 from __future__ import annotations
@@ -37,8 +36,13 @@ def clean_updates(updates: DataFrame) -> DataFrame:
 
 
 def new_complaints(batch_clean: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Cleaned batch rows whose complaint number the ledger has not seen."""
-    return batch_clean.join(ledger.select("complaint_id"), on="complaint_id", how="left_anti")
+    """Cleaned batch rows whose complaint number the ledger has not seen.
+
+    The ledger holds the whole history and the batch is small: first the
+    batch's known numbers are looked up in it, then that short list is left out.
+    """
+    known = ledger.select("complaint_id").join(batch_clean.select("complaint_id"), "complaint_id", "left_semi")
+    return batch_clean.join(known.distinct(), "complaint_id", "left_anti")
 
 
 def eligible_rows(rows: DataFrame, start_date: str = DEFAULT_START_DATE) -> DataFrame:

@@ -13,25 +13,21 @@ from redress.operators import reports, risk
 from redress.plans.cleaning import eligible_complaints
 from redress.plans.dataset import refresh_table
 from redress.plans.modeling import train_model
-from redress.plans.reporting import dashboard_view
-from redress.session import fresh_dir
+from redress.plans.reporting import dashboard_view, risk_order
+from redress.session import fresh_dir, stored
 from redress.sources import exports
-from redress.sources.store import complaints_table
+from redress.sources.store import read_current
 from redress.sources.tables import complaint_rows
 
 OVERVIEW_COLUMNS = ["complaints", "companies", "products", "timely_pct", "narrative_pct", "min_date", "max_date"]
 
 
-def _risk_order() -> list:
-    return [F.col("risk_score").desc(), F.col("product").asc_nulls_first(), F.col("issue").asc_nulls_first()]
-
-
 def _report_orders() -> dict[str, list]:
     return {
         "monthly_product_trends": [F.col("year_month"), F.col("complaints").desc(), F.col("product").asc_nulls_first()],
         "company_response_scorecard": [F.col("complaints").desc(), F.col("company")],
         "state_product_mix": [F.col("complaints").desc(), F.col("state"), F.col("product")],
-        "emerging_risks": _risk_order(),
+        "emerging_risks": risk_order(),
     }
 
 
@@ -39,12 +35,9 @@ def run_analytics(spark: SparkSession, table_root: str, output_dir: str) -> Data
     """Export the trend, scorecard, state-mix and risk reports and the overview record.
 
     Fails, writing nothing, when the stored complaints table does not exist.
-    Each export is replaced on every run, so two runs leave identical content.
+    Each run writes new versions of the exports, so two runs leave identical current content.
     """
-    table = complaints_table(spark, table_root)
-    if not table.exists():
-        raise FileNotFoundError(f"no complaints table at {table_root}")
-    e = table.read()
+    e = read_current(spark, table_root)
     built = {
         "monthly_product_trends": reports.monthly_product_trends(e),
         "company_response_scorecard": reports.company_response_scorecard(e),
@@ -52,7 +45,7 @@ def run_analytics(spark: SparkSession, table_root: str, output_dir: str) -> Data
         "emerging_risks": risk.emerging_risks(risk.risk_score(risk.period_counts(e))),
     }
     for name, order in _report_orders().items():
-        exports.write_report_csv(built[name], f"{output_dir}/{name}", order)
+        exports.write_report_csv(built[name], f"{output_dir}/{name}", order, single_file=name == "emerging_risks")
     overview = reports.complaint_overview(e)
     exports.write_summary_json(overview, f"{output_dir}/overview")
     return overview
@@ -69,7 +62,7 @@ def export_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the emerging-risk report as one headed CSV and read it back in order."""
     report = risk.emerging_risks(risk.risk_score(risk.period_counts(eligible_complaints(spark, data_dir))))
     root = fresh_dir(spark, "report")
-    exports.write_report_csv(report, root, _risk_order())
+    exports.write_report_csv(report, root, risk_order())
     return exports.read_report_csv(spark, root, report.schema)
 
 
@@ -88,7 +81,7 @@ def export_summary_json(spark: SparkSession, data_dir: str) -> DataFrame:
             T.StructField("max_date", T.StringType()),
         ]
     )
-    return exports.StoredTable(spark, root, "json", read_schema=schema).read().select(*OVERVIEW_COLUMNS)
+    return exports.read_summary_json(spark, root, schema).select(*OVERVIEW_COLUMNS)
 
 
 PANEL_SCHEMA = "panel string, position int, item string, label string, value double"
@@ -155,7 +148,7 @@ def preview_panels(raw: DataFrame, e: DataFrame, model_metrics: DataFrame | None
 
 def preview_panel_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview data over the analysis table, with the ROC AUC of a freshly trained model."""
-    e = eligible_complaints(spark, data_dir)
+    e = stored(eligible_complaints(spark, data_dir).drop("narrative"), "previewed")
     root = fresh_dir(spark, "preview")
     metrics = train_model(e, f"{root}/model", f"{root}/outputs")
     return preview_panels(complaint_rows(spark, data_dir), e, metrics)
@@ -190,4 +183,5 @@ def dashboard_panels(view: DataFrame) -> DataFrame:
 
 def dashboard_view_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """All dashboard panels for the dashboard's default filter choice."""
-    return dashboard_panels(dashboard_view(spark, data_dir))
+    columns = ["year_month", "product", "issue", "company", "is_timely"]
+    return dashboard_panels(stored(dashboard_view(spark, data_dir).select(*columns), "dashboard-view"))

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from redress.operators import clean
-from redress.session import fresh_dir
+from redress.session import fresh_dir, stored
 from redress.sources import archives
-from redress.sources.store import StoredTable
+from redress.sources.store import write_version
 from redress.sources.tables import extract_archives
 
 ARCHIVE_COLUMNS = [
@@ -20,13 +20,11 @@ ARCHIVE_COLUMNS = [
 
 def land_to_table(archive_rows: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
     """Write the landed records as a raw table and return (landed rows, rejected archives)."""
-    spark = archive_rows.sparkSession
-    landed = StoredTable(spark, f"{root}/landed", "parquet")
-    landed.replace(archives.land_archives(archive_rows))
+    landed = write_version(archives.land_archives(archive_rows), f"{root}/landed")
     status = archives.archive_status(archive_rows)
     rejected = status.filter(status.status == "rejected")
-    StoredTable(spark, f"{root}/rejected", "parquet").replace(rejected)
-    return landed.read(), rejected
+    write_version(rejected, f"{root}/rejected")
+    return archive_rows.sparkSession.read.parquet(landed), rejected
 
 
 def land_extract_archives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,5 +46,5 @@ def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_archive_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean complaints of the landed archives, first valid record in (archive, record) order."""
-    lines = archives.land_archives(extract_archives(spark, data_dir))
+    lines = stored(archives.land_archives(extract_archives(spark, data_dir)), "landed")
     return clean.clean_lines(lines, order=["archive_id", "record_no"]).select(*ARCHIVE_COLUMNS)

@@ -17,7 +17,7 @@ from redress.plans.cleaning import eligible_complaints
 from redress.schema import DEFAULT_MODEL_ROWS, FEATURES, LABEL, RANDOM_STATE
 from redress.session import fresh_dir
 from redress.sources import exports
-from redress.sources.store import StoredTable
+from redress.sources.store import write_version
 
 MODEL_DESCRIPTION = "one-hot encoded categorical features + class-weighted logistic regression"
 MODEL_PURPOSE = "forecast whether a closed complaint receives monetary or non-monetary relief"
@@ -163,9 +163,7 @@ def train_model(e: DataFrame, model_dir: str, output_dir: str, max_rows: int | N
     )
     exports.write_summary_json(summary, f"{output_dir}/model_metrics")
     report = metrics.classification_report(counts)
-    StoredTable(spark, f"{output_dir}/classification_report", "csv", options=exports.CSV_OPTIONS).replace(
-        report.coalesce(1)
-    )
+    write_version(report.coalesce(1), f"{output_dir}/classification_report", "csv", options=exports.CSV_OPTIONS)
     top = top_features(model.coefficients())
     exports.write_report_csv(top, f"{output_dir}/top_model_features", [F.col("direction").desc(), "rank"])
     return summary
@@ -190,6 +188,4 @@ def score_open_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     root = fresh_dir(spark, "open-scores")
     e = eligible_complaints(spark, data_dir)
     train_model(e, f"{root}/model", f"{root}/outputs")
-    scores = StoredTable(spark, f"{root}/scores", "parquet")
-    scores.replace(score_open(e, ReliefModel.load(spark, f"{root}/model")))
-    return scores.read()
+    return spark.read.parquet(write_version(score_open(e, ReliefModel.load(spark, f"{root}/model")), f"{root}/scores"))

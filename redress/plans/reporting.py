@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from redress.operators import reports, risk
 from redress.plans.cleaning import eligible_complaints
+from redress.session import fresh_dir, stored
+from redress.sources import exports
 
 DASHBOARD_PRODUCTS = ["Credit card or charge card", "Home loan", "Collections on a debt"]
 DASHBOARD_STATES = ["CA", "TX", "NY", "FL"]
@@ -60,17 +63,28 @@ def risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.risk_score(risk.period_counts(eligible_complaints(spark, data_dir)))
 
 
-def emerging_risks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flagship report: the 25 product-issue pairs with the highest emerging-risk scores."""
+def _risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.emerging_risks(risk.risk_score(risk.period_counts(eligible_complaints(spark, data_dir))))
 
 
+def risk_order() -> list[Column]:
+    """Report order: highest score first, then product and issue, missing ones first."""
+    return [F.col("risk_score").desc(), F.col("product").asc_nulls_first(), F.col("issue").asc_nulls_first()]
+
+
+def emerging_risks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagship report: the 25 product-issue pairs with the highest emerging-risk scores, also exported as CSV."""
+    report = stored(_risk_report(spark, data_dir), "risk-report").orderBy(*risk_order())
+    exports.write_report_csv(report, fresh_dir(spark, "emerging-risks"), risk_order())
+    return report
+
+
 def leading_risks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return risk.leading_risks(emerging_risks(spark, data_dir))
+    return risk.leading_risks(_risk_report(spark, data_dir))
 
 
 def risk_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    return risk.with_risk_label(emerging_risks(spark, data_dir)).select("product", "issue", "risk_label")
+    return risk.with_risk_label(_risk_report(spark, data_dir)).select("product", "issue", "risk_label")
 
 
 def short_product_label(spark: SparkSession, data_dir: str) -> DataFrame:

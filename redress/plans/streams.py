@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from redress.operators import clean
 from redress.plans.cleaning import clean_complaints
-from redress.plans.updates import seed_store
-from redress.schema import CLEAN
+from redress.plans.updates import merged_complaints, seed_history
 from redress.session import fresh_dir
 from redress.sources.tables import table_path
 from redress.streaming import ingest
@@ -16,12 +15,12 @@ from redress.streaming import ingest
 def stream_update_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored complaints table after streaming every update batch into it."""
     root = fresh_dir(spark, "stream-merge")
-    seed_store(clean_complaints(spark, data_dir), f"{root}/complaints", f"{root}/ledger")
+    seed_history(clean_complaints(spark, data_dir), f"{root}/complaints")
     query = ingest.merge_update_stream(
-        spark, table_path(data_dir, "complaint_updates"), f"{root}/complaints", f"{root}/ledger", f"{root}/checkpoint"
+        spark, table_path(data_dir, "complaint_updates"), f"{root}/complaints", f"{root}/checkpoint"
     )
     ingest.run_to_end(query)
-    return ingest.stored_rows(spark, f"{root}/complaints").select(*CLEAN)
+    return merged_complaints(spark, f"{root}/complaints")
 
 
 def stream_sample_fold(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,40 +8,33 @@ from pyspark.sql import functions as F
 from redress.operators import clean, sampling, updates
 from redress.plans.cleaning import clean_complaints
 from redress.schema import CLEAN, DEFAULT_SAMPLE_ROWS, DEFAULT_START_DATE
-from redress.session import fresh_dir
-from redress.sources.store import StoredTable, complaints_table
+from redress.session import fresh_dir, stored
+from redress.sources.store import MONTH, current_version, read_current, write_version
 from redress.sources.tables import complaint_rows, complaint_updates
 
 SAMPLE_COLUMNS = ["complaint_id", "sample_key", "date_received", "company_response"]
 
 
-def ledger_table(spark: SparkSession, root: str) -> StoredTable:
-    """Complaint numbers already seen with a valid line (Parquet, one column)."""
-    return StoredTable(spark, root, "parquet")
+def seed_history(clean_extract: DataFrame, root: str) -> str:
+    """Start the stored history with all clean complaints of the extract, those before the start date too."""
+    return write_version(clean_extract.select(*CLEAN), root, partition_by=MONTH)
 
 
-def seed_store(clean_extract: DataFrame, table_root: str, ledger_root: str,
-               start_date: str = DEFAULT_START_DATE) -> tuple[StoredTable, StoredTable]:
-    """Start the stored table as the eligible extract and the ledger as all its complaints."""
-    spark = clean_extract.sparkSession
-    table = complaints_table(spark, table_root)
-    table.replace(clean.eligible(clean_extract, start_date))
-    ledger = ledger_table(spark, ledger_root)
-    ledger.replace(clean_extract.select("complaint_id"))
-    return table, ledger
+def merge_batch(batch_clean: DataFrame, root: str) -> None:
+    """Add the batch's new complaints to the current history; existing rows are never rewritten.
 
+    What is new is decided by what the history holds, so a batch that is
+    repeated, or was written in part before a failure, adds only what is missing.
+    """
+    spark = batch_clean.sparkSession
+    path = current_version(spark, root)
+    fresh = updates.new_complaints(stored(batch_clean.select(*CLEAN), "batch"), spark.read.parquet(path))
+    fresh.hint("rebalance", *MONTH).write.mode("append").partitionBy(*MONTH).parquet(path)
 
-def merge_batch(table: StoredTable, ledger: StoredTable, batch_clean: DataFrame, tag: str | None = None,
-                start_date: str = DEFAULT_START_DATE) -> None:
-    """Insert the batch's new complaints; existing rows are never rewritten.
 
-    The new rows are computed once and checkpointed, then the table segment is
-    written before the ledger entry: a retry after a failure in between finds
-    the same new rows and skips the table write by its tag.
-    """
-    fresh = updates.new_complaints(batch_clean, ledger.read()).checkpoint()
-    table.append(updates.eligible_rows(fresh, start_date), tag=tag)
-    ledger.append(fresh.select("complaint_id"), tag=tag)
+def merged_complaints(spark: SparkSession, root: str, start_date: str = DEFAULT_START_DATE) -> DataFrame:
+    """The analysis table of the current history."""
+    return clean.eligible(read_current(spark, root), start_date)
 
 
 def clean_update_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,9 +45,9 @@ def clean_update_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_updates_into_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored table after merging all update batches into the eligible extract."""
     root = fresh_dir(spark, "merge")
-    table, ledger = seed_store(clean_complaints(spark, data_dir), f"{root}/complaints", f"{root}/ledger")
-    merge_batch(table, ledger, clean_update_batches(spark, data_dir), tag="updates")
-    return table.read().select(*CLEAN)
+    seed_history(clean_complaints(spark, data_dir), root)
+    merge_batch(clean_update_batches(spark, data_dir), root)
+    return merged_complaints(spark, root)
 
 
 def existing_sample(spark: SparkSession, data_dir: str, k: int | None = DEFAULT_SAMPLE_ROWS) -> DataFrame:
@@ -64,6 +57,6 @@ def existing_sample(spark: SparkSession, data_dir: str, k: int | None = DEFAULT_
 
 def merge_batch_into_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lowest-hash sample after folding the eligible update complaints in."""
-    batch = clean_update_batches(spark, data_dir)
-    folded = updates.fold_into_sample(existing_sample(spark, data_dir), batch, DEFAULT_SAMPLE_ROWS)
+    batch = stored(clean_update_batches(spark, data_dir), "batch")
+    folded = updates.fold_into_sample(stored(existing_sample(spark, data_dir), "sample"), batch, DEFAULT_SAMPLE_ROWS)
     return folded.select(*SAMPLE_COLUMNS)

@@ -59,6 +59,7 @@ def _csv_member(payload: bytes | None) -> tuple[zipfile.ZipFile | None, str | No
 
 
 def _records(archive: zipfile.ZipFile, member: str) -> Iterator[list[str]]:
+    csv.field_size_limit(2**31 - 1)  # narratives can exceed the default of 131,072 characters
     with archive.open(member) as raw:
         text = io.TextIOWrapper(raw, encoding="utf-8-sig", newline="")
         yield from csv.reader(text)
@@ -68,7 +69,7 @@ def _canonical_positions(header: list[str]) -> dict[str, int]:
     positions: dict[str, int] = {}
     for i, name in enumerate(header):
         normalized = normalize_header_name(name)
-        canonical = CANONICAL_COLUMNS.get(normalized, normalized if normalized in CANONICAL else None)
+        canonical = CANONICAL_COLUMNS.get(normalized)
         if canonical and canonical not in positions:
             positions[canonical] = i
     return positions
@@ -149,9 +150,6 @@ def header_map(headers: DataFrame) -> DataFrame:
     pairs = []
     for raw, canonical in CANONICAL_COLUMNS.items():
         pairs += [F.lit(raw), F.lit(canonical)]
-    for canonical in CANONICAL:
-        if canonical not in CANONICAL_COLUMNS:
-            pairs += [F.lit(canonical), F.lit(canonical)]
     lookup = F.create_map(*pairs)
     distinct = headers.select("raw_name").distinct()
     normalized = distinct.withColumn("normalized_name", normalized_header(F.col("raw_name")))

@@ -1,13 +1,10 @@
-"""Stored tables and export folders that are replaced without deleting anything.
+"""Tables and exports as folders of versions, written by Spark's own writers.
 
-A stored table is a root folder of immutable *segments* plus an append-only
-log. Replacing the table writes a new segment and logs it as the current
-version; inserting rows writes another segment attached to that version.
-Readers resolve the log first, so a reader never sees a half-written version,
-a failed write leaves the previous version current, and no file that any run
-wrote is ever removed. Segments are partition folders (``segment=<id>``) under
-one root, so Spark reads a version as one table and still prunes its
-``year_month`` (or other) partitions.
+Nothing is overwritten or removed: each write makes a new folder
+``version-<time>-<id>`` below the root and returns its path, which any Spark
+reader opens by itself. The current version is the newest one that Spark has
+marked complete. It is looked up each time, so a job that has been running for
+long still sees, and adds to, what another job has put in place since.
 """
 
 from __future__ import annotations
@@ -16,146 +13,44 @@ import time
 import uuid
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-_LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("seq", T.LongType()),
-        T.StructField("version", T.StringType()),
-        T.StructField("kind", T.StringType()),
-        T.StructField("segment", T.StringType()),
-        T.StructField("tag", T.StringType()),
-    ]
-)
+MONTH = ["year_month"]
 
 
-class _Entry:
-    __slots__ = ("seq", "version", "kind", "segment", "tag")
+def write_version(df: DataFrame, root: str, fmt: str = "parquet", partition_by: Sequence[str] = (),
+                  options: dict | None = None) -> str:
+    """Write ``df`` as the new current version below ``root`` and return its path."""
+    path = f"{root.rstrip('/')}/version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    if partition_by:
+        # Rows of one partition value go to few files; adaptive execution
+        # splits an oversized value and merges small ones.
+        df = df.hint("rebalance", *partition_by)
+    writer = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(path)
+    return path
 
-    def __init__(self, seq, version, kind, segment, tag):
-        self.seq, self.version, self.kind, self.segment, self.tag = seq, version, kind, segment, tag
 
+def current_version(spark: SparkSession, root: str) -> str:
+    """The path of the newest complete version; without one, a FileNotFoundError."""
+    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/version-*/_SUCCESS")
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
+    paths = [str(status.getPath().getParent()) for status in found or []]
+    if not paths:
+        raise FileNotFoundError(f"nothing stored at {root}")
+    return max(paths)
 
-class StoredTable:
-    """A replaceable, appendable table at ``root`` in a given file format."""
 
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet",
-                 partition_by: Sequence[str] = (), options: dict | None = None,
-                 read_schema: T.StructType | None = None):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.fmt = fmt
-        self.partition_by = list(partition_by)
-        self.options = dict(options or {})
-        self.read_schema = read_schema
-        self._known: list | None = None
+def read_current(spark: SparkSession, root: str) -> DataFrame:
+    """The current version of a Parquet table."""
+    return spark.read.parquet(current_version(spark, root))
 
-    @property
-    def _log_path(self) -> str:
-        return f"{self.root}/_log"
 
-    def _log(self) -> DataFrame:
-        return self.spark.read.schema(_LOG_SCHEMA).parquet(self._log_path)
-
-    def _entries(self) -> list:
-        """Log entries in write order; read once, then kept current by this object's own writes."""
-        if self._known is None:
-            try:
-                self._known = [tuple(r) for r in self._log().orderBy("seq").collect()]
-            except AnalysisException:
-                self._known = []
-        return [_Entry(*e) for e in self._known]
-
-    def exists(self) -> bool:
-        return any(e.kind == "replace" for e in self._entries())
-
-    def _current(self) -> tuple[str | None, list[str], set[str]]:
-        version, segments, tags = None, [], set()
-        for e in self._entries():
-            if e.kind == "replace":
-                version, segments, tags = e.version, [e.segment], {e.tag} if e.tag else set()
-            elif e.kind == "append" and e.version == version:
-                segments.append(e.segment)
-                if e.tag:
-                    tags.add(e.tag)
-        return version, segments, tags
-
-    def _write_segment(self, df: DataFrame) -> str:
-        segment = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        if self.partition_by:
-            # Rebalance by the partition columns: rows of one partition value go
-            # to few tasks (few files each), and adaptive execution splits an
-            # oversized value and merges small ones, with no extra pass.
-            df = df.hint("rebalance", *self.partition_by)
-        writer = df.write.mode("errorifexists").format(self.fmt).options(**self.options)
-        if self.partition_by:
-            writer = writer.partitionBy(*self.partition_by)
-        writer.save(f"{self.root}/segment={segment}")
-        return segment
-
-    def _record(self, version: str, kind: str, segment: str, tag: str | None) -> None:
-        row = (time.time_ns(), version, kind, segment, tag)
-        entry = self.spark.createDataFrame([row], _LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self._log_path)
-        self._entries()
-        self._known.append(row)
-
-    def replace(self, df: DataFrame, tag: str | None = None) -> str | None:
-        """Write ``df`` as the new current version; earlier versions stay on disk untouched.
-
-        With a ``tag`` the call is idempotent: when the current version was
-        written under the same tag, nothing is written again.
-        """
-        if tag is not None:
-            current = [e for e in self._entries() if e.kind == "replace"]
-            if current and current[-1].tag == tag:
-                return None
-        segment = self._write_segment(df)
-        self._record(segment, "replace", segment, tag)
-        return segment
-
-    def append(self, df: DataFrame, tag: str | None = None) -> str | None:
-        """Attach the rows of ``df`` to the current version.
-
-        With a ``tag`` the call is idempotent: a tag already recorded for the
-        current version is skipped, so a retried micro-batch is applied once.
-        """
-        version, _, tags = self._current()
-        if version is None:
-            raise FileNotFoundError(f"no stored table at {self.root}")
-        if tag is not None and tag in tags:
-            return None
-        segment = self._write_segment(df)
-        self._record(version, "append", segment, tag)
-        return segment
-
-    def tags(self) -> set[str]:
-        return self._current()[2]
-
-    def segment_paths(self) -> list[str]:
-        version, segments, _ = self._current()
-        if version is None:
-            raise FileNotFoundError(f"no stored table at {self.root}")
-        return [f"{self.root}/segment={s}" for s in segments]
-
-    def read(self) -> DataFrame:
-        """The current version as one DataFrame (without the internal segment column)."""
-        reader = self.spark.read.format(self.fmt).options(**self.options).option("basePath", self.root)
-        if self.read_schema is not None:
-            reader = reader.schema(T.StructType([*self.read_schema.fields, T.StructField("segment", T.StringType())]))
-        return reader.load(self.segment_paths()).drop("segment")
-
-
-def complaints_table(spark: SparkSession, root: str) -> StoredTable:
-    """The stored complaints table: Parquet, partitioned by ``year_month``."""
-    return StoredTable(spark, root, "parquet", partition_by=["year_month"])
-
-
-def months_between_filter(date_from: str | None, date_to: str | None):
-    """A ``year_month`` predicate equivalent to a receipt-date range, for partition pruning."""
+def months_between_filter(date_from: str | None, date_to: str | None) -> Column:
+    """A ``year_month`` predicate implied by a receipt-date range, so that a stored table's other months stay unread."""
     cond = F.lit(True)
     if date_from:
         cond = cond & (F.col("year_month") >= F.lit(date_from[:7]))

@@ -13,26 +13,22 @@ def _clean(spark, rows):
     return {r.complaint_id: r for r in clean.clean_extract(raw_rows(spark, rows)).collect()}
 
 
-def test_three_row_transform(spark):
-    # Made-up complaint lines: banks, states and narratives are invented for the test.
+def test_derived_columns_follow_the_cleaned_fields(spark):
+    # Invented lines: routing on the same day, before receipt and never; timeliness in odd case; blank and long narratives.
     rows = [
-        dict(complaint_id="101", date_received="2025-01-05", date_sent_to_company="2025-01-06", product="Credit card",
-             issue="Fees", company="Bank A", state="MA", timely_response="Yes",
-             consumer_complaint_narrative="one two three four five six"),
-        dict(complaint_id="102", date_received="bad-date", date_sent_to_company="2025-01-08", product="Mortgage",
-             issue="Payment", company="Bank B", state="NY", timely_response="No"),
-        dict(complaint_id="103", date_received="2025-02-01", date_sent_to_company="2025-02-03",
-             product="Debt collection", issue="Communication", company="Agency C", state="CA", timely_response="Yes",
-             consumer_complaint_narrative="one two three"),
+        dict(complaint_id="9001", date_received="12/31/2024", date_sent_to_company="2024-12-31T00:00:00",
+             product="Payday loan", company="Harbour Lending", timely_response="YES", consumer_complaint_narrative="  a  b\tc\n"),
+        dict(complaint_id="9002.0", date_received="2025-03-01", date_sent_to_company="2025-02-27", product="Prepaid card",
+             company="Cedar Pay", timely_response="late", consumer_complaint_narrative="   "),
+        dict(complaint_id="9003", date_received="2025-03-01", product="Prepaid card", company="Cedar Pay"),
+        dict(complaint_id="9004", date_received="2025-02-30", product="Prepaid card", company="Cedar Pay"),
     ]
     got = _clean(spark, rows)
-    assert sorted(got) == [101, 103]
-    assert [got[i].response_days for i in (101, 103)] == [1, 2]
-    assert [got[i].is_timely for i in (101, 103)] == [1, 1]
-    assert [got[i].has_narrative for i in (101, 103)] == [1, 1]
-    assert [got[i].narrative_word_count for i in (101, 103)] == [6, 3]
-    assert [got[i].year_month for i in (101, 103)] == ["2025-01", "2025-02"]
-    assert got[101].sub_product is None and got[101].zip_code is None
+    assert sorted(got) == [9001, 9002, 9003]
+    assert [got[i].response_days for i in sorted(got)] == [0, -2, None]
+    assert [got[i].is_timely for i in sorted(got)] == [1, 0, 0]
+    assert [got[i].has_narrative for i in sorted(got)] == [1, 1, 0]
+    assert got[9001].narrative_word_count == 3 and got[9001].year_month == "2024-12"
 
 
 # A made-up valid line that the cases below vary.

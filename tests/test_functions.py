@@ -127,3 +127,24 @@ def test_risk_label(spark):
     )
     got = [r.l for r in df.select(risk_label(F.col("product"), F.col("issue")).alias("l")).collect()]
     assert got == ["Credit reporting or — " + "Improper use of your report by a third party"[:30], None, "Debt collection — Fees"]
+
+
+def test_ratios_just_under_a_half_round_down(spark):
+    from decimal import Decimal
+
+    from redress.functions.numbers import round_ratio
+
+    cases = [(50_000, 10_000_001, 2, 0.0), (50_000, 10_000_000, 2, 0.01), (499_999_999_999, 10**12, 0, 0.0), (-1, 2, 0, -1.0)]
+    rows = spark.createDataFrame([(Decimal(a), Decimal(b), d, e) for a, b, d, e in cases], "a decimal(38,0), b decimal(38,0), d int, e double")
+    for digits in (0, 2):
+        got = rows.filter(F.col("d") == digits).select(round_ratio(F.col("a"), F.col("b"), digits).alias("r"), "e").collect()
+        assert [r.r for r in got] == [r.e for r in got]
+
+
+def test_auc_with_billions_of_rows(spark):
+    from redress.operators.metrics import auc_of_counts
+
+    n = 5_000_000_000
+    counts = spark.createDataFrame([(0.1, 0, n), (0.5, n, n), (0.9, n, 0)], "score double, pos long, neg long")
+    # Of the four pairings of halves, three are in order and one is tied.
+    assert auc_of_counts(counts, "score").first().roc_auc == 0.875

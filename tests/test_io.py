@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from redress.plans.dataset import refresh_table
 from redress.sources import exports
-from redress.sources.store import StoredTable
+from redress.sources.store import write_version
 
 # Made-up text with separators, quotes, line breaks, padding and Unicode.
 TRICKY = ['Bank, "Big" N.A.', "line one\nline two\r\nthree", "  padded\t", "naïve — ✓", "", "N/A"]
@@ -48,12 +48,12 @@ def test_report_csv_keeps_order_and_null(spark, tmp_path):
 def test_summary_json_keeps_nulls(spark, tmp_path):
     record = spark.createDataFrame([(3, None, dt.date(2025, 1, 2))], "complaints long, timely_pct double, min_date date")
     root = str(tmp_path / "json")
-    exports.write_summary_json(record, root)
+    path = exports.write_summary_json(record, root)
     schema = T.StructType([T.StructField("complaints", T.LongType()), T.StructField("timely_pct", T.DoubleType()),
                            T.StructField("min_date", T.StringType())])
-    back = StoredTable(spark, root, "json", read_schema=schema).read().first()
+    back = exports.read_summary_json(spark, root, schema).first()
     assert (back.complaints, back.timely_pct, back.min_date) == (3, None, "2025-01-02")
-    text = "".join(spark.read.text(f"{root}/segment=*").toPandas()["value"])
+    text = "".join(spark.read.text(path).toPandas()["value"])
     assert '"timely_pct":null' in text
 
 
@@ -68,9 +68,37 @@ def test_refresh_twice_keeps_one_copy(spark, tmp_path):
     assert "PartitionFilters: [isnotnull(year_month" in pruned._jdf.queryExecution().executedPlan().toString()
 
 
-def test_tagged_append_applies_once(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path / "t"), "parquet")
-    table.replace(spark.range(3))
-    table.append(spark.range(10, 12), tag="batch-1")
-    table.append(spark.range(10, 12), tag="batch-1")
-    assert sorted(r.id for r in table.read().collect()) == [0, 1, 2, 10, 11]
+def test_each_version_is_one_plain_copy(spark, tmp_path):
+    paths = [write_version(spark.range(4), str(tmp_path / "t")) for _ in range(2)]
+    assert len(set(paths)) == 2 and [spark.read.parquet(p).count() for p in paths] == [4, 4]
+
+
+def test_date_range_reads_only_its_months(spark, tmp_path):
+    from redress.operators.reports import filter_view
+
+    e = clean_rows(spark, [dict(complaint_id=i, year_month=f"2025-0{i}", date_received=dt.date(2025, i, 1)) for i in (1, 2, 3)])
+    view = filter_view(refresh_table(e, str(tmp_path / "table")), date_range=("2025-02-01", "2025-02-28"))
+    plan = view._jdf.queryExecution().executedPlan().toString()
+    assert view.count() == 1 and "year_month" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_csv_extract_keeps_order_and_text(spark, tmp_path):
+    from redress.plans.dataset import load_csv_extract
+
+    # A made-up extract in two files; the first valid record of complaint 7 is in the first file.
+    header = "Complaint ID,Date received,Product,Company,Consumer complaint narrative\n"
+    (tmp_path / "csv").mkdir()
+    (tmp_path / "csv/a.csv").write_text(header + '7,2025-01-02,Loan,"Bank, ""Big""","two\nlines"\n8,bad,Loan,Bank,\n')
+    (tmp_path / "csv/b.csv").write_text(header + "7,2025-01-03,Card,Other,\n9,2023-01-03,Card,Other,\n")
+    for _ in range(2):
+        rows = load_csv_extract(spark, str(tmp_path / "csv"), str(tmp_path / "table")).collect()
+        assert [(r.complaint_id, r.product, r.company, r.narrative) for r in rows] == [(7, "Loan", 'Bank, "Big"', "two\nlines")]
+
+
+def test_missing_csv_extract_is_an_error(spark, tmp_path):
+    import pytest
+
+    from redress.sources.extracts import read_csv_extract
+
+    with pytest.raises(FileNotFoundError):
+        read_csv_extract(spark, str(tmp_path / "absent"))
