@@ -1,4 +1,4 @@
-"""Shared steps of the corpus operators: added columns, stored intermediates, key filters."""
+"""Shared steps of the corpus operators: added columns and key filters."""
 
 from __future__ import annotations
 
@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from redress.session import fresh_dir
 
 FILTER_BITS = 26
 
@@ -48,17 +47,6 @@ def annotate(
     return df.select(*inputs).mapInArrow(run, schema)
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written as Parquet below the session's shared checkpoint folder and read again.
-
-    Cuts the lineage: a lost executor costs no more than the steps since then.
-    """
-    spark = df.sparkSession
-    path = fresh_dir(spark, label)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def key_filter(keys: DataFrame, column: str, bits: int = FILTER_BITS) -> np.ndarray:
     """A bitmap of ``2**bits`` bits with the bit of each LONG key set, for ``may_hold``.
 

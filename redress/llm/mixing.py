@@ -19,7 +19,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from redress.llm.frames import stored, unused_name
+from redress.llm.frames import unused_name
+from redress.session import stored
 
 PERIOD = 1000
 BLOCK_ROWS = 16
