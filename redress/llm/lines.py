@@ -21,9 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from redress.llm.frames import key_filter, may_hold, stored, unused_name
+from redress.llm.frames import key_filter, may_hold, unused_name
 from redress.llm.links import groups, similar_links
 from redress.llm.tokens import SHINGLE_WORDS, mix, sequence_hashes, span_hashes, text_slices, word_bounds
+from redress.session import stored
 
 PERCENT = 80
 #: Frequencies are counted in so many bins; rare shingles that share a bin with others keep their order by hash.

@@ -17,9 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from redress.llm.frames import key_filter, may_hold, stored
+from redress.llm.frames import key_filter, may_hold
 from redress.llm.links import groups, similar_links
 from redress.llm.tokens import mix, shingle_sets
+from redress.session import stored
 
 PERCENT = 75
 #: Two texts of similarity 0.75 share none of 21 bands of 3 slots with a chance of 1 in 100,000.

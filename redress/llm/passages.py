@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from redress.llm.frames import key_filter, may_hold, stored, unused_name
+from redress.llm.frames import key_filter, may_hold, unused_name
 from redress.llm.tokens import sequence_hashes, span_hashes, text_slices, word_bounds
+from redress.session import stored
 
 SENTENCES = 3
 WORDS = 20
