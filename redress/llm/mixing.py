@@ -29,23 +29,16 @@ SHARDS = 1024
 
 
 def whole_weights(weights: DataFrame, period: int = PERIOD) -> DataFrame:
-    """``(source, slots)``: the weights as slots of a period, each at least 1, rounded by largest remainder.
+    """``(source, slots)``: the weights as whole numbers of about ``period`` slots, each at least 1.
 
     ``weights`` has ``source`` and a ``weight``; null or non-positive weights
-    count as the smallest share. The period grows if there are too many sources for it.
+    get one slot. With many sources there are at least two slots for each.
     """
     clean = weights.groupBy("source").agg(F.max(F.when(F.col("weight") > 0, F.col("weight").cast("double"))).alias("weight"))
     everything = Window.partitionBy(F.lit(0))
-    total, n = F.sum("weight").over(everything), F.count("*").over(everything)
-    length = F.greatest(F.lit(period), 4 * n)
-    # Every source has one slot, the rest is shared out by weight.
-    exact = F.coalesce((length - n) * F.col("weight") / total, F.lit(0.0))
-    shares = clean.select("source", exact.alias("exact"), (length - n).alias("open"), total.alias("total"))
-    shares = shares.withColumn("base", F.floor("exact"))
-    left = F.coalesce(F.col("open") - F.sum("base").over(everything), F.lit(0))
-    order = Window.partitionBy(F.lit(0)).orderBy((F.col("base") - F.col("exact")), F.col("source").asc_nulls_first())
-    extra = F.when(F.col("total").isNotNull() & (F.row_number().over(order) <= left), 1).otherwise(0)
-    return shares.select("source", (1 + F.col("base") + extra).cast("long").alias("slots"))
+    length = F.greatest(F.lit(period), 2 * F.count("*").over(everything))
+    slots = F.round(length * F.col("weight") / F.sum("weight").over(everything))
+    return clean.select("source", F.greatest(F.lit(1), F.coalesce(slots, F.lit(1))).cast("long").alias("slots"))
 
 
 def period_schedule(slots: DataFrame) -> DataFrame:
