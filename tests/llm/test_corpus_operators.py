@@ -124,7 +124,7 @@ def test_every_prefix_of_the_mix_holds_the_weights(spark):
     owner = {r.mix_slot: r.source for r in rows}
     assert all(owner[r.mix_slot] == r.source for r in rows)
     given = {"a": 0, "b": 0, None: 0}
-    for slot in range(1400):
+    for slot in range(750):  # then the source with 600 rows has run out
         given[owner[slot]] += 1
         for source, share in (("a", 0.5), ("b", 0.3), (None, 0.2)):
             assert abs(given[source] - share * (slot + 1)) < 1
