@@ -3,8 +3,8 @@
 Lines match if the sets of their five-word shingles have a Jaccard similarity
 of at least 0.8. Shingles are put in one global order, rarest first; two lines
 that match must share one of the first few, the prefix, whose length follows
-from the line's size and the threshold. Lines with a prefix shingle in common
-and of similar size are verified on all shingles. Matching lines form a class,
+from the line's size and the threshold. Lines with a prefix shingle in common,
+and at places and of lengths that allow a match, are verified on all shingles. Matching lines form a class,
 which keeps its first line (smallest document id, then place).
 
 Lines of fewer than five words say too little and always stay.
@@ -17,12 +17,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from redress.llm.frames import key_filter, may_hold, unused_name
-from redress.llm.links import groups, similar_links
+from redress.llm.links import SMALL_BUCKET, groups, similar_links
 from redress.llm.tokens import SHINGLE_WORDS, mix, sequence_hashes, span_hashes, text_slices, word_bounds
 from redress.session import stored
 
@@ -109,12 +109,34 @@ def shingle_rarity(texts: DataFrame) -> np.ndarray:
     return np.clip(np.ceil(2 * np.log2(above)), 0, 63).astype(np.uint64)
 
 
-def _prefixes(lines: Lines) -> tuple[np.ndarray, np.ndarray]:
-    """The line of each prefix shingle, and the shingle."""
+def _prefixes(lines: Lines) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The line of each prefix shingle, its place among the line's shingles, and the shingle."""
     length = lines.size - (PERCENT * lines.size + 99) // 100 + 1
     line = np.repeat(np.arange(len(lines.size)), length)
     within = np.arange(len(line)) - np.repeat(np.cumsum(length) - length, length)
-    return line, lines.shingles[lines.first[line] + within]
+    return line, within, lines.shingles[lines.first[line] + within]
+
+
+def _with_possible_match(members: DataFrame) -> DataFrame:
+    """The ``(key, id, size)`` of members that may match another one with the same key, by length and position.
+
+    A shingle at places i and j leaves at most min(i, j) common ones before it
+    and as many after it as the shorter rest has. Large buckets are kept whole.
+    """
+    counts = members.groupBy("key").agg(F.count("*").alias("bucket")).where("bucket > 1")
+    members = stored(members.join(counts, "key"), "sized-buckets")
+    small = members.where(F.col("bucket") <= SMALL_BUCKET)
+    one, other = small.alias("one"), small.alias("other")
+
+    def least(name: str) -> Column:
+        return F.least(F.col(f"one.{name}"), F.col(f"other.{name}"))
+
+    rest = F.least(F.col("one.size") - F.col("one.place"), F.col("other.size") - F.col("other.place"))
+    enough = (100 + PERCENT) * (least("place") + rest) >= PERCENT * (F.col("one.size") + F.col("other.size"))
+    same_key = F.col("one.key") == F.col("other.key")
+    possible = one.join(other, same_key & (F.col("one.id") != F.col("other.id")) & enough, "left_semi")
+    large = members.where(F.col("bucket") > SMALL_BUCKET)
+    return possible.select("key", "id", "size").unionByName(large.select("key", "id", "size"))
 
 
 def line_classes(texts: DataFrame) -> DataFrame:
@@ -125,7 +147,7 @@ def line_classes(texts: DataFrame) -> DataFrame:
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lines in _line_slices(batch.column(0), rarity.value):
-                line, shingle = _prefixes(lines)
+                line, _, shingle = _prefixes(lines)
                 yield pa.RecordBatch.from_arrays([pa.array(shingle.view(np.int64)), pa.array(lines.identity[line])], names=["key", "id"])
 
     common = texts.mapInArrow(prefixes, "key long, id long").groupBy("key")
@@ -135,15 +157,14 @@ def line_classes(texts: DataFrame) -> DataFrame:
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lines in _line_slices(batch.column(0), rarity.value):
-                line, shingle = _prefixes(lines)
+                line, place, shingle = _prefixes(lines)
                 keep = may_hold(shared.value, shingle)
-                line, shingle = line[keep], shingle[keep]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(shingle.view(np.int64)), pa.array(lines.identity[line]), pa.array(lines.size[line])], names=["key", "id", "size"]
-                )
+                line, place, shingle = line[keep], place[keep], shingle[keep]
+                columns = [shingle.view(np.int64), lines.identity[line], lines.size[line], place]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["key", "id", "size", "place"])
 
-    found = texts.mapInArrow(members, "key long, id long, size long").distinct()
-    found = stored(found.join(common, "key", "left_semi"), "line-candidates")
+    found = texts.mapInArrow(members, "key long, id long, size long, place long").distinct()
+    found = stored(_with_possible_match(found), "line-candidates")
     wanted = context.broadcast(key_filter(found.select("id").distinct(), "id"))
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -97,10 +97,11 @@ def similar_links(members: DataFrame, texts: DataFrame, percent: int) -> DataFra
     counts = members.groupBy("key").agg(F.count("*").alias("bucket")).where("bucket > 1")
     members = stored(members.join(counts, "key"), "bucket-members")
     weight = members.groupBy("id").agg(F.sum("bucket").alias("weight"))
-    hubs = members.join(weight, "id").groupBy("key").agg(F.max(F.struct("weight", (-F.col("id")).alias("minus"), "id")).alias("hub"))
-    members = stored(members.join(hubs.select("key", F.col("hub.id").alias("hub")), "key"), "bucket-hubs")
+    hubs = members.join(weight, "id").groupBy("key").agg(F.max(F.struct("weight", (-F.col("id")).alias("minus"), "id", "size")).alias("hub"))
+    members = stored(members.join(hubs.select("key", F.col("hub.id").alias("hub"), F.col("hub.size").alias("hub_size")), "key"), "bucket-hubs")
 
-    to_hub = members.where("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
+    similar_size = 100 * F.least("size", "hub_size") >= percent * F.greatest("size", "hub_size")
+    to_hub = members.where((F.col("id") != F.col("hub")) & similar_size).select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
     near = stored(verified(to_hub, texts, percent), "hub-links")
 
     reached = near.select(F.col("a").alias("id"), F.col("b").alias("hub"), F.lit(True).alias("near"))
