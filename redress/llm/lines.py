@@ -1,13 +1,15 @@
 """Line dedup: an exact set-similarity join of lines, after which later matches are removed.
 
-Lines match if the sets of their five-word shingles have a Jaccard similarity
-of at least 0.8. Shingles are put in one global order, rarest first; two lines
+Lines match if the sets of their words have a Jaccard similarity of at least
+0.8, so one changed word leaves most lines a match, and a short line matches
+its exact repeats. Single words are too common to search by. Instead each line's words are put
+in one global order, and neighbours in that order form pairs. A word that only
+one of two lines has parts at most one pair that they share, so lines that
+match have most pairs in common. Pairs are ordered rarest first; two lines
 that match must share one of the first few, the prefix, whose length follows
-from the line's size and the threshold. Lines with a prefix shingle in common,
-and at places and of lengths that allow a match, are verified on all shingles. Matching lines form a class,
+from the line's size and the threshold. Lines with a prefix pair in common,
+and at places and of lengths that allow a match, are verified on all words. Matching lines form a class,
 which keeps its first line (smallest document id, then place).
-
-Lines of fewer than five words say too little and always stay.
 """
 
 from __future__ import annotations
@@ -23,57 +25,47 @@ from pyspark.sql import types as T
 
 from redress.llm.frames import key_filter, may_hold, unused_name
 from redress.llm.links import SMALL_BUCKET, groups, similar_links
-from redress.llm.tokens import SHINGLE_WORDS, mix, sequence_hashes, span_hashes, text_slices, word_bounds
+from redress.llm.tokens import mix, sequence_hashes, span_hashes, text_slices, word_bounds
 from redress.session import stored
 
 PERCENT = 80
-#: Frequencies are counted in so many bins; rare shingles that share a bin with others keep their order by hash.
+#: Frequencies are counted in so many bins; rare pairs that share a bin with others keep their order by hash.
 FREQUENCY_BINS_LOG2 = 15
 
 
 class Lines(NamedTuple):
-    """The lines of a slice that have a shingle, with their distinct shingles, rarest first."""
+    """The lines of a slice that have a word, with their distinct words in order of their hashes."""
 
     row: np.ndarray
     number: np.ndarray
     size: np.ndarray
     identity: np.ndarray
-    first: np.ndarray
-    shingles: np.ndarray
+    words: np.ndarray
     data: np.ndarray
     begin: np.ndarray
     end: np.ndarray
 
 
-def _shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The shingles that lie within one line, the line of each, and where lines begin."""
-    begins = np.union1d(np.flatnonzero(data == 10) + 1, offsets[:-1])
-    starts, ends = word_bounds(data, offsets)
-    line = np.searchsorted(begins, starts, side="right") - 1
-    runs = sequence_hashes(span_hashes(data, starts, ends), SHINGLE_WORDS)
-    inside = line[: len(runs)] == line[len(line) - len(runs) :]
-    return runs[inside], line[: len(runs)][inside], begins
-
-
-def _bin(shingles: np.ndarray) -> np.ndarray:
-    return (shingles & np.uint64((1 << FREQUENCY_BINS_LOG2) - 1)).astype(np.int64)
+def _by_line(line: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """The places that sort by line, then by ``order``."""
+    if not len(line) or line[-1] < 1 << 16:
+        return np.argsort((line.astype(np.uint64) << np.uint64(48)) | (order >> np.uint64(16)))
+    return np.lexsort((order, line))
 
 
-def _line_slices(texts: pa.Array, rarity: np.ndarray | None = None) -> Iterator[Lines]:
-    """The lines of successive slices; ``rarity`` has the rank of each frequency bin, below 64."""
+def _line_slices(texts: pa.Array) -> Iterator[Lines]:
+    """The lines of successive slices."""
     for first, data, offsets in text_slices(texts):
-        shingles, line, begins = _shingles(data, offsets)
-        if not len(shingles):
+        begins = np.union1d(np.flatnonzero(data == 10) + 1, offsets[:-1])
+        starts, ends = word_bounds(data, offsets)
+        if not len(starts):
             continue
-        order = shingles >> np.uint64(1) if rarity is None else (rarity[_bin(shingles)] << np.uint64(58)) | (shingles >> np.uint64(6))
-        if len(begins) < 1 << 16:
-            place = np.argsort((line.astype(np.uint64) << np.uint64(48)) | (order >> np.uint64(16)))
-        else:
-            place = np.lexsort((order, line))
-        shingles, line = shingles[place], line[place]
+        line, words = np.searchsorted(begins, starts, side="right") - 1, span_hashes(data, starts, ends)
+        place = _by_line(line, words)
+        words, line = words[place], line[place]
         new = np.ones(len(line), bool)
-        new[1:] = (line[1:] != line[:-1]) | (shingles[1:] != shingles[:-1])
-        shingles, line = shingles[new], line[new]
+        new[1:] = (line[1:] != line[:-1]) | (words[1:] != words[:-1])
+        words, line = words[new], line[new]
         opens = np.flatnonzero(np.concatenate([[True], line[1:] != line[:-1]]))
         own = line[opens]
         row = np.searchsorted(offsets, begins[own], side="right") - 1
@@ -82,25 +74,38 @@ def _line_slices(texts: pa.Array, rarity: np.ndarray | None = None) -> Iterator[
             row + first,
             own - np.searchsorted(begins, offsets[row]),
             np.diff(np.append(opens, len(line))),
-            mix(np.add.reduceat(mix(shingles), opens)).view(np.int64),
-            opens,
-            shingles,
+            mix(np.add.reduceat(mix(words), opens)).view(np.int64),
+            words,
             data,
             begins[own],
             stops,
         )
 
 
+def _pairs(lines: Lines) -> tuple[np.ndarray, np.ndarray]:
+    """The line of each pair of neighbouring words, and the pair; a single word counts as one pair."""
+    line = np.repeat(np.arange(len(lines.size)), lines.size)
+    pairs = np.append(sequence_hashes(lines.words, 2), np.uint64(0))
+    alone = lines.size[line] == 1
+    pairs[alone] = mix(lines.words[alone])
+    keep = alone | np.append(line[1:] == line[:-1], False)
+    return line[keep], pairs[keep]
+
+
+def _bin(pairs: np.ndarray) -> np.ndarray:
+    return (pairs & np.uint64((1 << FREQUENCY_BINS_LOG2) - 1)).astype(np.int64)
+
+
 def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(1 << FREQUENCY_BINS_LOG2, np.int64)
     for batch in batches:
-        for _, data, offsets in text_slices(batch.column(0)):
-            total += np.bincount(_bin(_shingles(data, offsets)[0]), minlength=len(total))
+        for lines in _line_slices(batch.column(0)):
+            total += np.bincount(_bin(_pairs(lines)[1]), minlength=len(total))
     used = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(total[used])], names=["bin", "n"])
 
 
-def shingle_rarity(texts: DataFrame) -> np.ndarray:
+def pair_rarity(texts: DataFrame) -> np.ndarray:
     """The rank of each frequency bin over all texts: 0 up to the median count, then one for each half doubling."""
     counts = texts.mapInArrow(_frequencies, "bin int, n long").groupBy("bin").agg(F.sum("n").alias("n")).toArrow()
     total = np.zeros(1 << FREQUENCY_BINS_LOG2, np.int64)
@@ -109,19 +114,29 @@ def shingle_rarity(texts: DataFrame) -> np.ndarray:
     return np.clip(np.ceil(2 * np.log2(above)), 0, 63).astype(np.uint64)
 
 
-def _prefixes(lines: Lines) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The line of each prefix shingle, its place among the line's shingles, and the shingle."""
-    length = lines.size - (PERCENT * lines.size + 99) // 100 + 1
+def _prefixes(lines: Lines, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The line of each prefix pair, its place among the line's pairs, and the pair.
+
+    ``rarity`` has the rank of each frequency bin, below 64. Of lines that
+    match, with u words in all, at least PERCENT % are common and the others part
+    one pair each, which leaves (2 * PERCENT - 100) % of u, less one, as common pairs.
+    """
+    line, pairs = _pairs(lines)
+    place = _by_line(line, (rarity[_bin(pairs)] << np.uint64(58)) | (pairs >> np.uint64(6)))
+    count = np.maximum(lines.size - 1, 1)
+    first = np.cumsum(count) - count
+    length = lines.size - ((2 * PERCENT - 100) * lines.size + 99) // 100 + 1
     line = np.repeat(np.arange(len(lines.size)), length)
     within = np.arange(len(line)) - np.repeat(np.cumsum(length) - length, length)
-    return line, within, lines.shingles[lines.first[line] + within]
+    return line, within, pairs[place][first[line] + within]
 
 
 def _with_possible_match(members: DataFrame) -> DataFrame:
     """The ``(key, id, size)`` of members that may match another one with the same key, by length and position.
 
-    A shingle at places i and j leaves at most min(i, j) common ones before it
-    and as many after it as the shorter rest has. Large buckets are kept whole.
+    A pair at places i and j leaves at most min(i, j) common ones before it
+    and as many from it on as the shorter rest has. ``size`` counts words, of
+    which there is one more than pairs. Large buckets are kept whole.
     """
     counts = members.groupBy("key").agg(F.count("*").alias("bucket")).where("bucket > 1")
     members = stored(members.join(counts, "key"), "sized-buckets")
@@ -132,7 +147,7 @@ def _with_possible_match(members: DataFrame) -> DataFrame:
         return F.least(F.col(f"one.{name}"), F.col(f"other.{name}"))
 
     rest = F.least(F.col("one.size") - F.col("one.place"), F.col("other.size") - F.col("other.place"))
-    enough = (100 + PERCENT) * (least("place") + rest) >= PERCENT * (F.col("one.size") + F.col("other.size"))
+    enough = (100 + PERCENT) * (least("place") + rest) >= (2 * PERCENT - 100) * (F.col("one.size") + F.col("other.size"))
     same_key = F.col("one.key") == F.col("other.key")
     possible = one.join(other, same_key & (F.col("one.id") != F.col("other.id")) & enough, "left_semi")
     large = members.where(F.col("bucket") > SMALL_BUCKET)
@@ -142,13 +157,13 @@ def _with_possible_match(members: DataFrame) -> DataFrame:
 def line_classes(texts: DataFrame) -> DataFrame:
     """``(id, group)`` of each line that matches a different one; ``texts`` has the column ``text``."""
     context = texts.sparkSession.sparkContext
-    rarity = context.broadcast(shingle_rarity(texts))
+    rarity = context.broadcast(pair_rarity(texts))
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lines in _line_slices(batch.column(0), rarity.value):
-                line, _, shingle = _prefixes(lines)
-                yield pa.RecordBatch.from_arrays([pa.array(shingle.view(np.int64)), pa.array(lines.identity[line])], names=["key", "id"])
+            for lines in _line_slices(batch.column(0)):
+                line, _, pair = _prefixes(lines, rarity.value)
+                yield pa.RecordBatch.from_arrays([pa.array(pair.view(np.int64)), pa.array(lines.identity[line])], names=["key", "id"])
 
     common = texts.mapInArrow(prefixes, "key long, id long").groupBy("key")
     common = stored(common.agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most").select("key"), "common-prefixes")
@@ -156,11 +171,11 @@ def line_classes(texts: DataFrame) -> DataFrame:
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lines in _line_slices(batch.column(0), rarity.value):
-                line, place, shingle = _prefixes(lines)
-                keep = may_hold(shared.value, shingle)
-                line, place, shingle = line[keep], place[keep], shingle[keep]
-                columns = [shingle.view(np.int64), lines.identity[line], lines.size[line], place]
+            for lines in _line_slices(batch.column(0)):
+                line, place, pair = _prefixes(lines, rarity.value)
+                keep = may_hold(shared.value, pair)
+                line, place, pair = line[keep], place[keep], pair[keep]
+                columns = [pair.view(np.int64), lines.identity[line], lines.size[line], place]
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["key", "id", "size", "place"])
 
     found = texts.mapInArrow(members, "key long, id long, size long, place long").distinct()
@@ -175,7 +190,7 @@ def line_classes(texts: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(lines.identity[keep]), pa.array(values, pa.binary()).cast(pa.string())], names=["id", "text"])
 
     lines = texts.mapInArrow(candidates, "id long, text string").groupBy("id").agg(F.min("text").alias("text"))
-    return groups(similar_links(found, stored(lines, "candidate-lines"), PERCENT))
+    return groups(similar_links(found, stored(lines, "candidate-lines"), PERCENT, length=1))
 
 
 def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", count: str = "lines_removed") -> DataFrame:

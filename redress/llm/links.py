@@ -20,15 +20,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from redress.llm.tokens import shingle_sets
+from redress.llm.tokens import SHINGLE_WORDS, shingle_sets
 from redress.session import stored
 
 #: Up to this size, the pairs that a bucket's hub leaves open are listed.
 SMALL_BUCKET = 16
 
 
-def verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose five-word shingle sets have a Jaccard similarity of at least ``percent`` %.
+def verified(pairs: DataFrame, texts: DataFrame, percent: int, length: int = SHINGLE_WORDS) -> DataFrame:
+    """The pairs ``(a, b)`` whose sets of shingles of ``length`` words have a Jaccard similarity of at least ``percent`` %.
 
     ``texts`` has ``(id, text)``. Of an id with several texts any may match.
     """
@@ -39,7 +39,7 @@ def verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = np.zeros(len(batch), bool)
-            for (row, x), (_, y) in zip(shingle_sets(batch.column(2)), shingle_sets(batch.column(3)), strict=True):
+            for (row, x), (_, y) in zip(shingle_sets(batch.column(2), length), shingle_sets(batch.column(3), length), strict=True):
                 both = np.concatenate([x, y])
                 both.sort()
                 shared = int((both[1:] == both[:-1]).sum())
@@ -49,14 +49,14 @@ def verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return joined.mapInArrow(check, "a long, b long").distinct()
 
 
-def _differences(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _differences(pairs: DataFrame, texts: DataFrame, length: int) -> DataFrame:
     """``(id, hub, size, common, lost, extra)``: the shingles that only the hub has, and only the member."""
     joined = pairs.join(texts, "id").join(texts.select(F.col("id").alias("hub"), F.col("text").alias("hub_text")), "hub")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, common, lost, extra = [], [], [], []
-            for (_, own), (_, hub) in zip(shingle_sets(batch.column(2)), shingle_sets(batch.column(3)), strict=True):
+            for (_, own), (_, hub) in zip(shingle_sets(batch.column(2), length), shingle_sets(batch.column(3), length), strict=True):
                 extra.append(np.setdiff1d(own, hub, assume_unique=True).view(np.int64))
                 lost.append(np.setdiff1d(hub, own, assume_unique=True).view(np.int64))
                 sizes.append(len(own))
@@ -68,9 +68,9 @@ def _differences(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return joined.select("id", "hub", "text", "hub_text").mapInArrow(compare, schema)
 
 
-def _links_by_difference(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def _links_by_difference(members: DataFrame, texts: DataFrame, percent: int, length: int) -> DataFrame:
     """Links of the members that their hub does not reach; ``members`` has distinct ``(id, hub, near)``."""
-    known = stored(_differences(members.select("id", "hub"), texts).join(members, ["id", "hub"]), "hub-differences")
+    known = stored(_differences(members.select("id", "hub"), texts, length).join(members, ["id", "hub"]), "hub-differences")
     far = known.where(~F.col("near")).select("hub", *[F.col(c).alias(f"far_{c}") for c in known.columns if c not in ("hub", "near")])
 
     def similar(common: Column) -> Column:
@@ -88,11 +88,11 @@ def _links_by_difference(members: DataFrame, texts: DataFrame, percent: int) ->
     return joining.unionByName(among)
 
 
-def similar_links(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def similar_links(members: DataFrame, texts: DataFrame, percent: int, length: int = SHINGLE_WORDS) -> DataFrame:
     """Links ``(a, b)`` that connect all members whose texts are similar and share a key.
 
     ``members`` has distinct ``(key, id, size)``, ``size`` being the number of
-    distinct shingles; ``texts`` has the ``(id, text)`` of all members.
+    distinct shingles of ``length`` words; ``texts`` has the ``(id, text)`` of all members.
     """
     counts = members.groupBy("key").agg(F.count("*").alias("bucket")).where("bucket > 1")
     members = stored(members.join(counts, "key"), "bucket-members")
@@ -102,7 +102,7 @@ def similar_links(members: DataFrame, texts: DataFrame, percent: int) -> DataFra
 
     similar_size = 100 * F.least("size", "hub_size") >= percent * F.greatest("size", "hub_size")
     to_hub = members.where((F.col("id") != F.col("hub")) & similar_size).select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
-    near = stored(verified(to_hub, texts, percent), "hub-links")
+    near = stored(verified(to_hub, texts, percent, length), "hub-links")
 
     reached = near.select(F.col("a").alias("id"), F.col("b").alias("hub"), F.lit(True).alias("near"))
     members = members.join(reached, ["id", "hub"], "left")
@@ -111,7 +111,7 @@ def similar_links(members: DataFrame, texts: DataFrame, percent: int) -> DataFra
     members = stored(members.join(open_keys, "key", "left_semi"), "open-buckets")
 
     large = members.where(F.col("bucket") > SMALL_BUCKET).select("id", "hub", "near").distinct()
-    by_difference = stored(_links_by_difference(large, texts, percent), "difference-links")
+    by_difference = stored(_links_by_difference(large, texts, percent, length), "difference-links")
 
     small = members.where((F.col("bucket") <= SMALL_BUCKET) & (F.col("id") != F.col("hub")))
     far = small.where(~F.col("near")).select("key", F.col("id").alias("far_id"), F.col("size").alias("far_size"))
@@ -121,7 +121,7 @@ def similar_links(members: DataFrame, texts: DataFrame, percent: int) -> DataFra
         & (100 * F.least("size", "far_size") >= percent * F.greatest("size", "far_size"))
     )
     rest = rest.select(F.least("id", "far_id").alias("a"), F.greatest("id", "far_id").alias("b")).distinct()
-    return near.unionByName(by_difference).unionByName(stored(verified(rest, texts, percent), "other-links"))
+    return near.unionByName(by_difference).unionByName(stored(verified(rest, texts, percent, length), "other-links"))
 
 
 def _joined_locally(edges: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -71,12 +71,20 @@ def test_line_dedup_equals_brute_force(spark):
     base = [prose(k, 70).replace("\n", " ") for k in range(4)]
     texts = {k: "\n".join([edited(base[k % 4], k, 0.006 * (k % 4)), "short line", prose(100 + k, 12).replace("\n", " "), base[0]]) for k in range(1, 30)}
     found = {r.doc_id: r.text for r in lines.remove_repeated_lines(documents(spark, texts)).collect()}
-    places = {(i, n): shingles(line) for i, t in texts.items() for n, line in enumerate(t.split("\n")) if len(line.split()) >= 5}
+    places = {(i, n): shingles(line, 1) for i, t in texts.items() for n, line in enumerate(t.split("\n"))}
     classes = smallest_connected(places, 80)
     for i, text in texts.items():
         assert found[i] == "\n".join(x for n, x in enumerate(text.split("\n")) if classes.get((i, n), (i, n)) == (i, n))
 
 
+def test_lines_match_by_their_words(spark):
+    ten = "one two three four five six seven eight nine ten"
+    other = "one two three four 5 6 seven eight nine ten"
+    texts = {1: f"{ten}\nAll rights reserved.\n\nMenu", 2: f"{other}\nall  rights reserved.\n\nmenu", 3: f"{ten.replace('five ', '')}\nAll rights\n"}
+    found = {r.doc_id: (r.text, r.lines_removed) for r in lines.remove_repeated_lines(documents(spark, texts)).collect()}
+    assert found == {1: (texts[1], 0), 2: (f"{other}\n", 2), 3: ("All rights\n", 1)}
+
+
 def test_repeated_passage_is_cut_from_later_documents_only(spark):
     passage = prose(7, 60).replace("\n", " ")
     texts = {k: f"{prose(k + 20, 40)} {passage} {prose(k + 40, 40)}" for k in range(1, 6)} | {9: prose(99, 120)}
