@@ -85,6 +85,15 @@ def test_lines_match_by_their_words(spark):
     assert found == {1: (texts[1], 0), 2: (f"{other}\n", 2), 3: ("All rights\n", 1)}
 
 
+def test_random_short_lines_equal_brute_force(spark):
+    rng = random.Random(8)
+    texts = {k: "\n".join(" ".join(rng.choices("abcdefghijkl", k=rng.randint(0, 14))) for _ in range(4)) for k in range(60)}
+    found = {r.doc_id: r.text for r in lines.remove_repeated_lines(documents(spark, texts)).collect()}
+    classes = smallest_connected({(i, n): shingles(line, 1) for i, t in texts.items() for n, line in enumerate(t.split("\n"))}, 80)
+    for i, text in texts.items():
+        assert found[i] == "\n".join(x for n, x in enumerate(text.split("\n")) if classes[i, n] == (i, n))
+
+
 def test_repeated_passage_is_cut_from_later_documents_only(spark):
     passage = prose(7, 60).replace("\n", " ")
     texts = {k: f"{prose(k + 20, 40)} {passage} {prose(k + 40, 40)}" for k in range(1, 6)} | {9: prose(99, 120)}
