@@ -1,14 +1,17 @@
 """Substring dedup: sentence spans that repeat across the corpus are removed, all but the first.
 
-A span begins at every sentence and runs on until it has at least three
-sentences and 20 words. Spans with the same words in the same sentences are
+Texts are cut into pieces. From every piece a span runs on, and to every piece
+one leads up, that is the shortest with at least 20 words. Spans with the same words are
 the same; one that occurs more than once keeps its first occurrence (smallest
-document id, then place), and the sentences that any other occurrence covers
+document id, then place), and the pieces that any other occurrence covers
 are cut out of their texts.
 
 A sentence ends after ``. ! ? ; : ,`` before white space, or at a line break.
 Clauses count as sentences so that a passage quoted inside another sentence
-still has most of its spans in common with its source.
+still has most of its spans in common with its source. Where ten words pass
+without such an end, the place between the two neighbours with the smallest
+hash is one too. Pieces thus have at most ten words and depend only on the
+words around them, so every repeated run of 50 words holds a whole span.
 """
 
 from __future__ import annotations
@@ -25,18 +28,29 @@ from redress.llm.frames import key_filter, may_hold, unused_name
 from redress.llm.tokens import sequence_hashes, span_hashes, text_slices, word_bounds
 from redress.session import stored
 
-SENTENCES = 3
 WORDS = 20
+#: A piece has at most so many words.
+PIECE_WORDS = 10
 
 _STOP = np.zeros(256, bool)
 _STOP[[ord(c) for c in ".!?;:,"]] = True
 
 
-def _spans(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """``(row, span hashes, first sentence, last sentence, sentence ends)`` of texts with a span.
+def _with_cuts(sentence_ends: np.ndarray, neighbours: np.ndarray) -> np.ndarray:
+    """Whether a piece ends after each word; ``neighbours`` has the hash of each word and the next."""
+    ends = sentence_ends.copy()
+    if len(ends) >= PIECE_WORDS:
+        value = np.append(neighbours | np.uint64(1), np.uint64(0))
+        value[sentence_ends] = 0
+        least = np.lib.stride_tricks.sliding_window_view(value, PIECE_WORDS).argmin(axis=1)
+        ends[least + np.arange(len(least))] = True
+    return ends
 
-    Sentence ends are byte places in the text. The last span of a text is the
-    shortest that reaches its end, so that repeated texts are covered whole.
+
+def _spans(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """``(row, span hashes, first piece, last piece, piece ends, sentence of each piece)`` of texts with a span.
+
+    Piece ends are byte places in the text.
     """
     for first, data, offsets in text_slices(texts):
         starts, ends = word_bounds(data, offsets)
@@ -45,28 +59,29 @@ def _spans(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.nd
         last_word = _STOP[data[ends - 1]] if len(ends) else np.zeros(0, bool)
         if len(ends):
             last_word[:-1] |= line_breaks[starts[1:]] > line_breaks[ends[:-1]]
-        # Running hash over words, so that any run of sentences costs the same.
+        # Running hash over words, so that any run of pieces costs the same.
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes)])
-        chained = np.concatenate([np.zeros(1, np.uint64), np.cumsum(sequence_hashes(hashes, 2))])
+        neighbours = sequence_hashes(hashes, 2)
+        chained = np.concatenate([np.zeros(1, np.uint64), np.cumsum(neighbours)])
         bounds = np.searchsorted(starts, offsets)
+        last_word[bounds[1:][bounds[1:] > 0] - 1] = True
+        cuts = _with_cuts(last_word, neighbours)
         for k in range(len(offsets) - 1):
             a, b = int(bounds[k]), int(bounds[k + 1])
             if b - a < WORDS:
                 continue
-            closes = np.flatnonzero(last_word[a : b - 1]) + 1
-            edges = np.concatenate([[0], closes, [b - a]])
+            edges = np.append(0, np.flatnonzero(cuts[a:b]) + 1)
             count = len(edges) - 1
-            if count < SENTENCES:
-                continue
-            begin = np.arange(count - SENTENCES + 1)
-            end = np.maximum(np.searchsorted(edges, edges[begin] + WORDS), begin + SENTENCES)
-            fits = end <= count
-            begin, end = begin[fits], end[fits]
-            tail = min(int(np.searchsorted(edges, b - a - WORDS, side="right")) - 1, count - SENTENCES)
-            begin, end = np.append(begin, tail), np.append(end, count)
+            onward = np.searchsorted(edges, edges + WORDS)
+            back = np.searchsorted(edges, edges - WORDS, side="right") - 1
+            begin, end = np.flatnonzero(onward <= count), np.flatnonzero(back >= 0)
+            # A span that is the shortest both ways counts once.
+            end = end[onward[back[end]] != end]
+            begin, end = np.append(begin, back[end]), np.append(onward[begin], end)
             x, y = edges[begin] + a, edges[end] + a
             value = (sums[y] - sums[x]) * np.uint64(0x9E3779B97F4A7C15) ^ (chained[y - 1] - chained[x])
-            yield first + k, value, begin, end - 1, ends[edges[1:] + a - 1] - offsets[k]
+            sentence = np.cumsum(last_word[a:b])[edges[1:] - 1] - last_word[edges[1:] + a - 1]
+            yield first + k, value, begin, end - 1, ends[edges[1:] + a - 1] - offsets[k], sentence
 
 
 def _span_rows(batches: Iterator[pa.RecordBatch], repeated: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
@@ -74,7 +89,7 @@ def _span_rows(batches: Iterator[pa.RecordBatch], repeated: np.ndarray | None =
         ids, keys = (batch.column(k).to_numpy(zero_copy_only=False) for k in (0, 2))
         rows: list[tuple] = []
         size = 0
-        for row, value, begin, end, _ in _spans(batch.column(1)):
+        for row, value, begin, end, _, _ in _spans(batch.column(1)):
             if repeated is not None:
                 keep = may_hold(repeated, value)
                 value, begin, end = value[keep], begin[keep], end[keep]
@@ -100,7 +115,7 @@ _SPAN_ROW = "id long, row long, span long, begin int, end int"
 
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
-    """``(row, spans)``: the first and last sentence of each span that occurred before; ``texts`` has ``(id, text, row)``."""
+    """``(row, spans)``: the first and last piece of each span that occurred before; ``texts`` has ``(id, text, row)``."""
     place = F.struct("id", "row", "begin")
     first = texts.mapInArrow(_span_rows, _SPAN_ROW).groupBy("span").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     first = stored(first.where("first < last").select("span", "first"), "repeated-spans")
@@ -111,11 +126,13 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
 
 
 def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with repeated sentences cut from ``text``, and their number in ``sentences_removed``.
+    """``docs`` with repeated passages cut from ``text``.
+
+    ``sentences_removed`` has the number of sentences that were cut, wholly or in part.
 
     All rows stay: a text that repeats an earlier one whole becomes empty.
-    Texts under three sentences or 20 words, null texts and rows with a null
-    id are left as they are. Equal rows count as one and lose the same sentences.
+    Texts under 20 words, null texts and rows with a null
+    id are left as they are. Equal rows count as one and lose the same passages.
     """
     count = "sentences_removed"
     kept = [c for c in docs.columns if c.lower() != count]
@@ -145,8 +162,8 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
 
 
 def _without(texts: pa.Array, spans: pa.Array) -> Iterator[tuple[int, tuple[str, int]]]:
-    """The texts without the sentences of their spans, and how many went."""
-    for row, _, _, _, ends in _spans(texts):
+    """The texts without the pieces of their spans, and how many sentences that changed."""
+    for row, _, _, _, ends, sentence in _spans(texts):
         edge = np.zeros(len(ends) + 1, np.int64)
         for span in spans[row].as_py():
             edge[span["begin"]] += 1
@@ -156,4 +173,4 @@ def _without(texts: pa.Array, spans: pa.Array) -> Iterator[tuple[int, tuple[str,
         starts = np.concatenate([[0], ends[:-1]])
         ends = np.append(ends[:-1], len(data))
         kept = b"".join(data[a:b] for a, b, g in zip(starts, ends, gone, strict=True) if not g)
-        yield row, (kept.decode("utf-8").lstrip() if gone[0] else kept.decode("utf-8"), int(gone.sum()))
+        yield row, (kept.decode("utf-8").lstrip() if gone[0] else kept.decode("utf-8"), len(np.unique(sentence[gone])))

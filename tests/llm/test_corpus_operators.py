@@ -105,6 +105,19 @@ def test_repeated_passage_is_cut_from_later_documents_only(spark):
         assert found[k].text.split()[:25] == texts[k].split()[:25]
 
 
+def test_repeated_run_of_fifty_words_without_marks_is_cut(spark):
+    def plain(seed, words):
+        return " ".join(re.findall(r"\w+", prose(seed, words)))
+
+    runs = {k: plain(k, 50) for k in range(1, 60)}
+    texts = {k: f"{plain(k + 100, k)} {run} {plain(k + 200, 30)}" for k, run in runs.items()}
+    texts |= {k + 1000: f"{plain(k + 300, 70 - k)} {run} {plain(k + 400, 9)}" for k, run in runs.items()}
+    found = {r.doc_id: r for r in passages.remove_repeated_passages(documents(spark, texts)).collect()}
+    for k, run in runs.items():
+        assert found[k].text == texts[k] and run not in found[k + 1000].text and found[k + 1000].sentences_removed == 1
+        assert set(texts[k + 1000].split()) - set(found[k + 1000].text.split()) <= set(run.split())
+
+
 def test_items_inside_long_documents(spark):
     items = {k: prose(k, 15 + k) for k in range(10)}
     texts = {1: f"{prose(50, 20_000)} {items[3]} {prose(51, 20_000)}", 2: edited(items[9] + " " + prose(52, 50), 1, 0.02), 3: prose(53, 300), 4: ""}
