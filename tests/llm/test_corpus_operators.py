@@ -160,6 +160,18 @@ def test_every_prefix_of_the_mix_holds_the_weights(spark):
             assert abs(given[source] - share * (slot + 1)) < 1
 
 
+def test_the_mix_holds_uneven_weights_for_long(spark):
+    docs = spark.range(40_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 < 2, "a").when(F.col("id") % 1500 > 2, "b").otherwise("c").alias("source"))
+    shares = {"a": 2.0, "b": 1.0, "c": 0.0012}
+    weights = spark.createDataFrame(list(shares.items()), "source string, weight double")
+    rows = mixing.mix_sources(docs, weights, period=100, block_rows=1).collect()
+    assert len({r.mix_slot for r in rows}) == len(rows) == 40_000
+    given = dict.fromkeys(shares, 0)
+    for slot, source in enumerate(r.source for r in sorted(rows, key=lambda r: r.mix_slot)[:38_000]):
+        given[source] += 1
+        assert all(abs(given[x] - share / 3.0012 * (slot + 1)) < 1 for x, share in shares.items())
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(5)
     vectors = np.round(rng.normal(size=(1500, 8)) * 0.3, 2)
