@@ -8,6 +8,7 @@ Letters count in lower case; everything else separates words.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -41,11 +42,14 @@ _tables = TableMemo()
 
 
 def _letters() -> np.ndarray:
-    """For each code point its lower-case letter, or 0 if it is none; the last entry stands for all above."""
+    """For each code point its lower-case letter, or 0 if it is none."""
     if not _tables:
-        chars = [chr(code) for code in range(1 << 16)]
-        lower = [c.lower() if c.isalpha() else "" for c in chars]
-        _tables["letters"] = np.array([ord(x) if len(x) == 1 else ord(c) if x else 0 for c, x in zip(chars, lower, strict=True)] + [1], np.uint32)
+        table = np.zeros(sys.maxunicode + 1, np.uint32)
+        for code in range(len(table)):
+            if (char := chr(code)).isalpha():
+                lower = char.lower()
+                table[code] = ord(lower) if len(lower) == 1 else code
+        _tables["letters"] = table
     return _tables["letters"]
 
 
@@ -56,7 +60,7 @@ def _letter_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarra
         points = np.frombuffer(data.tobytes().decode("utf-8", "surrogatepass").encode("utf-32-le", "surrogatepass"), np.uint32)
         heads = np.zeros(len(data) + 1, np.int64)
         np.cumsum((data & 0xC0) != 0x80, out=heads[1:])
-        yield first, table[np.minimum(points, len(table) - 1)], heads[offsets]
+        yield first, table[points], heads[offsets]
 
 
 def _bins(letters: np.ndarray, order: int) -> np.ndarray:

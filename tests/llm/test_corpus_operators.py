@@ -138,6 +138,18 @@ def test_languages_of_held_out_texts(spark):
     assert all(r.lang == r.lang_pred and 0.5 < r.score <= 1 for r in found)
 
 
+def test_letters_beyond_the_basic_plane(spark):
+    # Made-up texts of Gothic and Deseret letters.
+    rng = random.Random(6)
+    first = {"got": 0x10330, "des": 0x10428}
+    rows = [(k, "".join(chr(first[lang] + rng.randrange(20)) for _ in range(30)), lang) for k in range(20) for lang in first]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.train(docs.where("doc_id < 10"))
+    assert all(r.lang_pred == r.lang for r in language.identify(docs.where("doc_id >= 10"), model).collect())
+    marks = documents(spark, {1: "\U0001f600\U0001f680", 2: "\U0001f600 12 \U0001f4a1"})
+    assert {(r.lang_pred, r.score) for r in language.identify(marks, model).collect()} == {("und", 0.0)}
+
+
 def test_quality_of_held_out_texts(spark):
     texts = {k: prose(k, 60) if k % 2 else " | ".join(prose(k, 60).split()) for k in range(200)}
     docs = documents(spark, texts)
