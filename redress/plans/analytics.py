@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from redress.functions.text import short_product_label
-from redress.operators import reports, risk
+from redress.operators import features, reports, risk
 from redress.plans.cleaning import eligible_complaints
 from redress.plans.dataset import refresh_table
 from redress.plans.modeling import train_model
-from redress.plans.reporting import dashboard_view, risk_order
+from redress.plans.reporting import DASHBOARD_DATES, DASHBOARD_PRODUCTS, DASHBOARD_STATES, risk_order
+from redress.schema import LABEL
 from redress.session import fresh_dir, stored
 from redress.sources import exports
 from redress.sources.store import read_current
@@ -84,6 +85,9 @@ def export_summary_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.read_summary_json(spark, root, schema).select(*OVERVIEW_COLUMNS)
 
 
+MODEL_FIGURES = T.StructType(
+    [T.StructField("test_rows", T.LongType()), T.StructField("roc_auc", T.DoubleType()), T.StructField("f1", T.DoubleType())]
+)
 PANEL_SCHEMA = "panel string, position int, item string, label string, value double"
 
 
@@ -154,14 +158,29 @@ def preview_panel_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return preview_panels(complaint_rows(spark, data_dir), e, metrics)
 
 
-def dashboard_panels(view: DataFrame) -> DataFrame:
-    """Every dashboard panel recomputed for one filtered view, in long form.
+def _risk_table(e: DataFrame) -> DataFrame:
+    """The emerging-risk report as a panel, one row per group and figure."""
+    report = risk.emerging_risks(risk.risk_score(risk.period_counts(e)))
+    names = [c for c in risk.RISK_COLUMNS if c not in ("product", "issue")]
+    stacked = ", ".join(f"'{n}', CAST({n} AS DOUBLE)" for n in names)
+    position = F.row_number().over(Window.orderBy(*risk_order())).cast("int")
+    label = F.concat(F.coalesce("product", F.lit("")), F.lit(" \u2014 "), F.coalesce("issue", F.lit("")))
+    numbered = report.select("*", position.alias("position"), label.alias("label"))
+    figures = numbered.selectExpr("position", "label", f"stack({len(names)}, {stacked}) AS (item, value)")
+    return figures.select(F.lit("risks").alias("panel"), "position", "item", "label", "value")
+
+
+def dashboard_panels(view: DataFrame, e: DataFrame, model_metrics: DataFrame | None = None) -> DataFrame:
+    """Every dashboard panel for one filtered view of the analysis table ``e``, in long form.
 
     Panels: ``kpis`` (complaints, companies, timely share, products),
     ``trend`` (complaints per month), ``product_mix`` (12 largest products),
     ``leading_issues`` (12 largest known issues) and ``company_table``
     (25 largest companies with at least 25 complaints; value is the count and
     the timely share is a second row per company under ``timely_pct``).
+    Two panels ignore the filters: ``risks`` (the emerging-risk report over
+    ``e``, one row per figure) and ``model`` (test rows, ROC AUC and F1 from the
+    relief model's metrics record, when given).
     """
     kpis = _figures("kpis", reports.view_kpis(view), ["complaints", "companies", "timely_pct", "products"])
     trend = _panel(reports.monthly_volume(view), "trend", "year_month", "complaints", [F.col("year_month")])
@@ -178,10 +197,23 @@ def dashboard_panels(view: DataFrame) -> DataFrame:
     companies = _panel(scorecard, "company_table", "company", "complaints", order).unionByName(
         _panel(scorecard, "company_table", "company", "timely_pct", order, F.lit("timely_pct"))
     )
-    return kpis.unionByName(trend).unionByName(mix).unionByName(issues).unionByName(companies)
+    panels = kpis.unionByName(trend).unionByName(mix).unionByName(issues).unionByName(companies).unionByName(_risk_table(e))
+    if model_metrics is None:
+        return panels
+    return panels.unionByName(_figures("model", model_metrics, ["test_rows", "roc_auc", "f1"]))
 
 
 def dashboard_view_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All dashboard panels for the dashboard's default filter choice."""
+    """All dashboard panels for the dashboard's default filter choice, with the figures of a freshly trained model.
+
+    Where all closed complaints ended alike there is no model, and its panel is left out.
+    """
+    e = stored(eligible_complaints(spark, data_dir).drop("narrative"), "dashboard")
+    metrics = None
+    if features.label_relief(e).select(LABEL).distinct().count() == 2:
+        root = fresh_dir(spark, "dashboard-model")
+        train_model(e, f"{root}/model", f"{root}/outputs")
+        metrics = exports.read_summary_json(spark, f"{root}/outputs/model_metrics", MODEL_FIGURES)
     columns = ["year_month", "product", "issue", "company", "is_timely"]
-    return dashboard_panels(stored(dashboard_view(spark, data_dir).select(*columns), "dashboard-view"))
+    view = reports.filter_view(e, DASHBOARD_PRODUCTS, DASHBOARD_STATES, DASHBOARD_DATES).select(*columns)
+    return dashboard_panels(stored(view, "dashboard-view"), e, metrics)
