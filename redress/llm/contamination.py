@@ -3,10 +3,10 @@
 An item is contained in a document when at least 75 % of its five-word
 shingles occur there. MinHash estimates containment from the item's side: the
 item keeps the shingles with the smallest hashes, and a document that contains
-the item also has most of those, however long it is. Items are partitioned by
-size, each class with a sample of its own size and the least hits it must
-have, and a document is only held against classes that it is long enough for.
-Each candidate is then verified on all of the item's shingles.
+the item also has most of those, however long it is. One hit makes a candidate
+if the document is long enough for the item, and
+each candidate is then verified on all of the item's shingles. An item of fewer
+than five words is contained where its words follow each other.
 """
 
 from __future__ import annotations
@@ -43,11 +43,16 @@ class ItemIndex:
     owners: np.ndarray
     least_shingles: np.ndarray
     front: np.ndarray
+    short: list[int]
 
 
 def index_items(ids: np.ndarray, texts: pa.Array) -> ItemIndex:
-    """Index items by their smallest shingle hashes; items without a word are left out."""
+    """Index items by their smallest shingle hashes; items without a word are left out.
+
+    ``short`` has the lengths of items with fewer words than a shingle.
+    """
     found = [(ids[row], shingles) for row, shingles in shingle_sets(texts) if len(shingles)]
+    lengths = {int(n) for _, data, offsets in text_slices(texts) for n in np.diff(words(data, offsets)[1])}
     sets = [shingles for _, shingles in found]
     samples = [shingles[np.argsort(mix(shingles))[:SAMPLE]] for shingles in sets]
     hashes = np.concatenate(samples) if samples else np.zeros(0, np.uint64)
@@ -55,9 +60,9 @@ def index_items(ids: np.ndarray, texts: pa.Array) -> ItemIndex:
     order = np.argsort(hashes, kind="stable")
     front = np.zeros(1 << _FRONT_BITS, bool)
     front[(hashes >> np.uint64(64 - _FRONT_BITS)).astype(np.int64)] = True
-    # The size classes: an item of n shingles needs a document with at least 75 % of n.
+    # An item of n shingles needs a document with at least 75 % of n.
     least = np.array([-(-PERCENT * len(x) // 100) for x in sets], np.int64)
-    return ItemIndex(np.array([x for x, _ in found], np.int64), sets, hashes[order], owners[order], least, front)
+    return ItemIndex(np.array([x for x, _ in found], np.int64), sets, hashes[order], owners[order], least, front, sorted(lengths & set(range(1, SHINGLE_WORDS))))
 
 
 def _matches(index: ItemIndex, shingles: np.ndarray) -> list[tuple[int, int, int]]:
@@ -86,7 +91,8 @@ def _search(index: ItemIndex, texts: pa.Array) -> list[list[dict]]:
         for k in range(len(offsets) - 1):
             a, b = bounds[k], bounds[k + 1]
             if b > a:
-                own = runs[a : b - SHINGLE_WORDS + 1] if b - a >= SHINGLE_WORDS else sequence_hashes(hashes[a:b], int(b - a))
+                own = runs[a : max(a, b - SHINGLE_WORDS + 1)]
+                own = np.concatenate([own, *(sequence_hashes(hashes[a:b], n) for n in index.short)])
                 found[first + k] = [{"item_id": i, "shared": s, "size": n} for i, s, n in _matches(index, own)]
     return found
 
@@ -100,7 +106,7 @@ def find_items(docs: DataFrame, items: DataFrame, text: str = "text", column: st
     """``docs`` with the array of items that each text contains: ``item_id``, ``shared`` and ``size``.
 
     Null or empty texts contain nothing, and an item without words is in no
-    text. An item or a text of fewer than five words has its whole word
+    text. An item of fewer than five words has its whole word
     sequence as its one shingle. Repeated item ids are all searched.
     """
     spark = docs.sparkSession

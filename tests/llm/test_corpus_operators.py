@@ -127,6 +127,13 @@ def test_items_inside_long_documents(spark):
     assert {r.doc_id: {x.item_id for x in r.held} for r in rows} == expected and expected[1] == {3}
 
 
+def test_items_of_few_words_inside_longer_texts(spark):
+    items = spark.createDataFrame([(1, "Blue whale"), (2, "krill"), (3, "whale blue"), (4, "a b c d")], "item_id long, text string")
+    docs = documents(spark, {1: "The blue  whale eats krill all day long", 2: "blue whale", 3: "a b c d e", 4: "bluewhale"})
+    found = {r.doc_id: {x.item_id for x in r.items} for r in contamination.find_items(docs, items).collect()}
+    assert found == {1: {1, 2}, 2: {1}, 3: {4}, 4: set()}
+
+
 def test_languages_of_held_out_texts(spark):
     # Made-up words of two kinds of syllables.
     rng = random.Random(3)
