@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import raw_rows
+from rows import raw_rows
 
 from redress.operators import clean
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from conftest import clean_rows
+from rows import clean_rows
 
 from redress.plans import analytics
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import clean_rows
+from rows import clean_rows
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 

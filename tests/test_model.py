@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from conftest import clean_rows
+from rows import clean_rows
 
 from redress.operators import features, metrics
 from redress.operators.model import ReliefModel, fit_relief_model, top_features

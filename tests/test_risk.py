@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import clean_rows
+from rows import clean_rows
 
 from redress.operators import reports, risk
 

@@ -80,7 +80,7 @@ def test_small_sample_state_never_exceeds_k(spark, sf0001, tmp_path):
 def _complaints(spark, ids, date="2025-01-02"):
     import datetime as dt
 
-    from conftest import clean_rows
+    from rows import clean_rows
 
     day = dt.date.fromisoformat(date)
     return clean_rows(spark, [dict(complaint_id=i, date_received=day, year_month=date[:7], product="Loan", company="Bank") for i in ids])
