@@ -18,8 +18,8 @@ SLICE_BYTES = 1 << 18
 SHINGLE_WORDS = 5
 
 _BASE = 0x9E3779B97F4A7C15
-_SEPARATOR = np.zeros(256, bool)
-_SEPARATOR[[9, 10, 11, 12, 13, 32]] = True
+SEPARATOR = np.zeros(256, bool)
+SEPARATOR[[9, 10, 11, 12, 13, 32]] = True
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -31,9 +31,10 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _byte_values() -> np.ndarray:
+def _byte_values(fold_case: bool = True) -> np.ndarray:
     codes = np.arange(256)
-    codes[65:91] += 32
+    if fold_case:
+        codes[65:91] += 32
     return mix((codes + 1).astype(np.uint64) * np.uint64(_BASE))
 
 
@@ -45,6 +46,8 @@ class TableMemo(dict):
 
 
 _VALUES = _byte_values()
+#: For ``span_hashes`` that tell A-Z from a-z.
+EXACT_VALUES = _byte_values(fold_case=False)
 _powers = TableMemo()
 
 
@@ -83,7 +86,7 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
 def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First byte and end byte of each word; words never cross a text's end."""
     inside = np.zeros(len(data) + 1, bool)
-    np.logical_not(_SEPARATOR[data], out=inside[:-1])
+    np.logical_not(SEPARATOR[data], out=inside[:-1])
     opens = inside.copy()
     opens[1:] &= ~inside[:-1]
     cuts = offsets[:-1][offsets[:-1] < len(data)]
@@ -95,11 +98,11 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return starts, np.flatnonzero(closes) + 1
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = _VALUES) -> np.ndarray:
     """The hash of each byte span, whatever its place."""
     up, down = _power_tables(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_VALUES[data] * up[: len(data)], out=sums[1:])
+    np.cumsum(values[data] * up[: len(data)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 
