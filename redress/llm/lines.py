@@ -2,19 +2,21 @@
 
 Lines match if the sets of their words have a Jaccard similarity of at least
 0.8, so one changed word leaves most lines a match, and a short line matches
-its exact repeats. Single words are too common to search by. Instead each line's words are put
-in one global order, and neighbours in that order form pairs. A word that only
-one of two lines has parts at most one pair that they share, so lines that
-match have most pairs in common. Pairs are ordered rarest first; two lines
-that match must share one of the first few, the prefix, whose length follows
-from the line's size and the threshold. Lines with a prefix pair in common,
-and at places and of lengths that allow a match, are verified on all words. Matching lines form a class,
-which keeps its first line (smallest document id, then place).
+its exact repeats. The words of each line are put in one global order, rarest
+first. Lines that match have most words in common, so among the first ones,
+the prefix, two that are neighbours in one line are neighbours in the other.
+Such pairs are the keys to search by, since single words become common as the
+corpus grows. Lines with a key in common, at places and of lengths that allow a match, are
+compared by sketches: each word flips one of 128 bits, so no more bits differ
+than words do. What is left is verified on all words. Matching lines form a
+class, which keeps its first line (smallest document id, then place).
+
+Repeats of one line are searched once: their text is gathered first.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -23,14 +25,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from redress.llm.frames import key_filter, may_hold, unused_name
+from redress.llm.frames import KeySpace, key_filter, may_hold, repeated_key_filter, unused_name
 from redress.llm.links import SMALL_BUCKET, groups, similar_links
 from redress.llm.tokens import mix, sequence_hashes, span_hashes, text_slices, word_bounds
 from redress.session import stored
 
 PERCENT = 80
-#: Frequencies are counted in so many bins; rare pairs that share a bin with others keep their order by hash.
-FREQUENCY_BINS_LOG2 = 15
+#: Frequencies are counted in so many bins; words that share a bin are ordered by hash.
+FREQUENCY_BINS_LOG2 = 16
+#: About how many prefix keys a line has; only the number of parts in which they are searched depends on it.
+KEYS_PER_LINE = 20
 
 
 class Lines(NamedTuple):
@@ -82,114 +86,152 @@ def _line_slices(texts: pa.Array) -> Iterator[Lines]:
         )
 
 
-def _pairs(lines: Lines) -> tuple[np.ndarray, np.ndarray]:
-    """The line of each pair of neighbouring words, and the pair; a single word counts as one pair."""
-    line = np.repeat(np.arange(len(lines.size)), lines.size)
-    pairs = np.append(sequence_hashes(lines.words, 2), np.uint64(0))
-    alone = lines.size[line] == 1
-    pairs[alone] = mix(lines.words[alone])
-    keep = alone | np.append(line[1:] == line[:-1], False)
-    return line[keep], pairs[keep]
-
-
-def _bin(pairs: np.ndarray) -> np.ndarray:
-    return (pairs & np.uint64((1 << FREQUENCY_BINS_LOG2) - 1)).astype(np.int64)
+def _bin(words: np.ndarray) -> np.ndarray:
+    return (words & np.uint64((1 << FREQUENCY_BINS_LOG2) - 1)).astype(np.int64)
 
 
 def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(1 << FREQUENCY_BINS_LOG2, np.int64)
     for batch in batches:
         for lines in _line_slices(batch.column(0)):
-            total += np.bincount(_bin(_pairs(lines)[1]), minlength=len(total))
+            total += np.bincount(_bin(lines.words), minlength=len(total))
     used = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(total[used])], names=["bin", "n"])
 
 
-def pair_rarity(texts: DataFrame) -> np.ndarray:
-    """The rank of each frequency bin over all texts: 0 up to the median count, then one for each half doubling."""
-    counts = texts.mapInArrow(_frequencies, "bin int, n long").groupBy("bin").agg(F.sum("n").alias("n")).toArrow()
+def word_rarity(texts: DataFrame) -> np.ndarray:
+    """The rank of each frequency bin over all texts: one for every eighth doubling of its count."""
+    counts = texts.select("text").mapInArrow(_frequencies, "bin int, n long").groupBy("bin").agg(F.sum("n").alias("n")).toArrow()
     total = np.zeros(1 << FREQUENCY_BINS_LOG2, np.int64)
     total[counts["bin"].to_numpy()] = counts["n"].to_numpy()
-    above = np.maximum(total, 1) / max(1.0, float(np.median(total)))
-    return np.clip(np.ceil(2 * np.log2(above)), 0, 63).astype(np.uint64)
+    return np.ceil(8 * np.log2(np.maximum(total, 1))).astype(np.uint64)
 
 
 def _prefixes(lines: Lines, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The line of each prefix pair, its place among the line's pairs, and the pair.
+    """The line of each prefix key, its place among the line's words, and the key.
 
-    ``rarity`` has the rank of each frequency bin, below 64. Of lines that
-    match, with u words in all, at least PERCENT % are common and the others part
-    one pair each, which leaves (2 * PERCENT - 100) % of u, less one, as common pairs.
+    ``rarity`` has the rank of each frequency bin, below 512. A match with r
+    words that only this line has, s that only the other has and c in common
+    has r + s <= c * (100 - PERCENT) / PERCENT. Each of them parts at most two
+    neighbours among the common words, so one of the first r + s + 1 such
+    pairs is whole, and at most r other words stand before it.
     """
-    line, pairs = _pairs(lines)
-    place = _by_line(line, (rarity[_bin(pairs)] << np.uint64(58)) | (pairs >> np.uint64(6)))
-    count = np.maximum(lines.size - 1, 1)
-    first = np.cumsum(count) - count
-    length = lines.size - ((2 * PERCENT - 100) * lines.size + 99) // 100 + 1
+    line = np.repeat(np.arange(len(lines.size)), lines.size)
+    words = lines.words[_by_line(line, (rarity[_bin(lines.words)] << np.uint64(55)) | (lines.words >> np.uint64(9)))]
+    keys = np.append(sequence_hashes(words, 2), np.uint64(0))
+    first = np.cumsum(lines.size) - lines.size
+    alone = first[lines.size == 1]
+    keys[alone] = mix(words[alone])
+    own = lines.size * (100 - PERCENT) // 100
+    length = np.minimum(own + (lines.size - own) * (100 - PERCENT) // PERCENT + 1, np.maximum(lines.size - 1, 1))
     line = np.repeat(np.arange(len(lines.size)), length)
-    within = np.arange(len(line)) - np.repeat(np.cumsum(length) - length, length)
-    return line, within, pairs[place][first[line] + within]
+    place = np.arange(len(line)) - np.repeat(np.cumsum(length) - length, length)
+    return line, place, keys[first[line] + place]
+
+
+def _sketches(lines: Lines) -> np.ndarray:
+    """Two 64-bit numbers per line in which each word flips one bit."""
+    first = np.cumsum(lines.size) - lines.size
+    bits = np.uint64(1) << (lines.words >> np.uint64(58))
+    high = (lines.words >> np.uint64(57)) & np.uint64(1) == 1
+    return np.stack([np.bitwise_xor.reduceat(np.where(half, bits, np.uint64(0)), first) for half in (high, ~high)])
 
 
 def _with_possible_match(members: DataFrame) -> DataFrame:
-    """The ``(key, id, size)`` of members that may match another one with the same key, by length and position.
+    """The ``(key, id, size)`` of members that may match another one with the same key.
 
-    A pair at places i and j leaves at most min(i, j) common ones before it
-    and as many from it on as the shorter rest has. ``size`` counts words, of
-    which there is one more than pairs. Large buckets are kept whole.
+    A shared key at places i and j leaves at most min(i, j) common words before
+    it and as many from it on as the shorter rest has. Sketches bound the words
+    that differ. Large buckets are kept whole.
     """
-    counts = members.groupBy("key").agg(F.count("*").alias("bucket")).where("bucket > 1")
-    members = stored(members.join(counts, "key"), "sized-buckets")
-    small = members.where(F.col("bucket") <= SMALL_BUCKET)
+    large = members.groupBy("key").agg(F.count("*").alias("bucket")).where(F.col("bucket") > SMALL_BUCKET).select("key")
+    small = members.join(large, "key", "left_anti")
     one, other = small.alias("one"), small.alias("other")
 
     def least(name: str) -> Column:
         return F.least(F.col(f"one.{name}"), F.col(f"other.{name}"))
 
+    def differing(name: str) -> Column:
+        return F.bit_count(F.col(f"one.{name}").bitwiseXOR(F.col(f"other.{name}")))
+
+    sizes = F.col("one.size") + F.col("other.size")
     rest = F.least(F.col("one.size") - F.col("one.place"), F.col("other.size") - F.col("other.place"))
-    enough = (100 + PERCENT) * (least("place") + rest) >= (2 * PERCENT - 100) * (F.col("one.size") + F.col("other.size"))
+    enough = (100 + PERCENT) * (least("place") + rest) >= PERCENT * sizes
+    alike = (100 + PERCENT) * (differing("sketch") + differing("sketch_2")) <= (100 - PERCENT) * sizes
     same_key = F.col("one.key") == F.col("other.key")
-    possible = one.join(other, same_key & (F.col("one.id") != F.col("other.id")) & enough, "left_semi")
-    large = members.where(F.col("bucket") > SMALL_BUCKET)
-    return possible.select("key", "id", "size").unionByName(large.select("key", "id", "size"))
+    possible = one.join(other, same_key & (F.col("one.id") != F.col("other.id")) & enough & alike, "left_semi")
+    return possible.select("key", "id", "size").unionByName(members.join(large, "key", "left_semi").select("key", "id", "size"))
 
 
-def line_classes(texts: DataFrame) -> DataFrame:
-    """``(id, group)`` of each line that matches a different one; ``texts`` has the column ``text``."""
-    context = texts.sparkSession.sparkContext
-    rarity = context.broadcast(pair_rarity(texts))
+def _distinct_lines(texts: DataFrame, occurrences: DataFrame) -> tuple[DataFrame, Callable[[pa.RecordBatch], Iterator[Lines]]]:
+    """A table of texts, and a function that reads every distinct line once from its batches.
+
+    Lines that may occur again are gathered by their text, each as a text of
+    its own that is ``alone``; the function passes over them elsewhere.
+    """
+    again = occurrences.groupBy("line").agg(F.count("*").alias("n")).where("n > 1").select("line")
+    repeated = texts.sparkSession.sparkContext.broadcast(key_filter(again, "line"))
 
-    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lines in _line_slices(batch.column(0)):
-                line, _, pair = _prefixes(lines, rarity.value)
-                yield pa.RecordBatch.from_arrays([pa.array(pair.view(np.int64)), pa.array(lines.identity[line])], names=["key", "id"])
+                keep = np.flatnonzero(may_hold(repeated.value, lines.identity.view(np.uint64)))
+                yield _line_texts(lines, keep)
+
+    def read(batch: pa.RecordBatch) -> Iterator[Lines]:
+        alone = batch.column(1).to_numpy(zero_copy_only=False)
+        for lines in _line_slices(batch.column(0)):
+            keep = alone[lines.row] | ~may_hold(repeated.value, lines.identity.view(np.uint64))
+            words = lines.words[np.repeat(keep, lines.size)]
+            yield Lines(*(words if name == "words" else value if name == "data" else value[keep] for name, value in lines._asdict().items()))
 
-    common = texts.mapInArrow(prefixes, "key long, id long").groupBy("key")
-    common = stored(common.agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most").select("key"), "common-prefixes")
-    shared = context.broadcast(key_filter(common, "key"))
+    lines = texts.select("text").mapInArrow(gathered, "id long, text string").groupBy("id").agg(F.min("text").alias("text"))
+    lines = stored(lines.select("text", F.lit(True).alias("alone")), "repeated-lines")
+    return texts.select("text", F.lit(False).alias("alone")).unionByName(lines), read
+
+
+def _line_texts(lines: Lines, keep: np.ndarray) -> pa.RecordBatch:
+    values = [lines.data[a:b].tobytes() for a, b in zip(lines.begin[keep], lines.end[keep], strict=True)]
+    return pa.RecordBatch.from_arrays([pa.array(lines.identity[keep]), pa.array(values, pa.binary()).cast(pa.string())], names=["id", "text"])
+
+
+def line_classes(texts: DataFrame, occurrences: DataFrame) -> DataFrame:
+    """``(id, group)`` of each line that matches a different one.
+
+    ``texts`` has the column ``text``, and ``occurrences`` the ``line`` of each of their lines.
+    """
+    context = texts.sparkSession.sparkContext
+    rarity = context.broadcast(word_rarity(texts))
+    texts, read = _distinct_lines(texts, occurrences)
+
+    def keys(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        return (_prefixes(lines, rarity.value)[2] for lines in read(batch) if len(lines.size))
+
+    space = KeySpace.of(KEYS_PER_LINE * occurrences.count())
+    shared = context.broadcast(repeated_key_filter(texts, keys, space))
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lines in _line_slices(batch.column(0)):
-                line, place, pair = _prefixes(lines, rarity.value)
-                keep = may_hold(shared.value, pair)
-                line, place, pair = line[keep], place[keep], pair[keep]
-                columns = [pair.view(np.int64), lines.identity[line], lines.size[line], place]
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["key", "id", "size", "place"])
-
-    found = texts.mapInArrow(members, "key long, id long, size long, place long").distinct()
-    found = stored(_with_possible_match(found), "line-candidates")
+            for lines in read(batch):
+                if len(lines.size):
+                    line, place, key = _prefixes(lines, rarity.value)
+                    keep = may_hold(shared.value, space.fingerprints(key))
+                    line, place, key = line[keep], place[keep].astype(np.int32), key[keep]
+                    columns = [key, lines.identity[line], lines.size[line].astype(np.int32), place, *_sketches(lines)[:, line]]
+                    columns = [pa.array(x.view(np.int64) if x.dtype == np.uint64 else x) for x in columns]
+                    yield pa.RecordBatch.from_arrays(columns, names=["key", "id", "size", "place", "sketch", "sketch_2"])
+
+    found = texts.mapInArrow(members, "key long, id long, size int, place int, sketch long, sketch_2 long")
+    found = _with_possible_match(stored(found, "line-members"))
+    found = stored(found, "line-candidates")
     wanted = context.broadcast(key_filter(found.select("id").distinct(), "id"))
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lines in _line_slices(batch.column(0)):
-                keep = np.flatnonzero(may_hold(wanted.value, lines.identity.view(np.uint64)))
-                values = [lines.data[a:b].tobytes() for a, b in zip(lines.begin[keep], lines.end[keep], strict=True)]
-                yield pa.RecordBatch.from_arrays([pa.array(lines.identity[keep]), pa.array(values, pa.binary()).cast(pa.string())], names=["id", "text"])
+            for lines in read(batch):
+                yield _line_texts(lines, np.flatnonzero(may_hold(wanted.value, lines.identity.view(np.uint64))))
 
-    lines = texts.mapInArrow(candidates, "id long, text string").groupBy("id").agg(F.min("text").alias("text"))
+    lines = texts.mapInArrow(candidates, "id long, text string")
     return groups(similar_links(found, stored(lines, "candidate-lines"), PERCENT, length=1))
 
 
@@ -214,7 +256,7 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     occurrences = stored(texts.mapInArrow(lines, "id long, row long, number int, line long"), "lines")
     place = F.struct("id", "row", "number")
     firsts = occurrences.groupBy("line").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    classes = line_classes(texts.select("text")).select(F.col("id").alias("line"), "group")
+    classes = line_classes(texts.select("text"), occurrences).select(F.col("id").alias("line"), "group")
     firsts = stored(firsts.join(classes, "line", "left").withColumn("group", F.coalesce("group", "line")), "first-lines")
     kept = firsts.groupBy("group").agg(F.min("first").alias("kept"), F.max("last").alias("last")).where("kept < last")
     repeated = firsts.join(kept.select("group", "kept"), "group").select("line", "kept")
