@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from redress.llm.frames import key_filter, may_hold, unused_name
-from redress.llm.tokens import sequence_hashes, span_hashes, text_slices, word_bounds
+from redress.llm.tokens import run_hashes, sequence_hashes, span_hashes, text_slices, word_bounds
 from redress.session import stored
 
 WORDS = 20
@@ -59,13 +59,9 @@ def _spans(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.nd
         last_word = _STOP[data[ends - 1]] if len(ends) else np.zeros(0, bool)
         if len(ends):
             last_word[:-1] |= line_breaks[starts[1:]] > line_breaks[ends[:-1]]
-        # Running hash over words, so that any run of pieces costs the same.
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes)])
-        neighbours = sequence_hashes(hashes, 2)
-        chained = np.concatenate([np.zeros(1, np.uint64), np.cumsum(neighbours)])
         bounds = np.searchsorted(starts, offsets)
         last_word[bounds[1:][bounds[1:] > 0] - 1] = True
-        cuts = _with_cuts(last_word, neighbours)
+        cuts = _with_cuts(last_word, sequence_hashes(hashes, 2))
         for k in range(len(offsets) - 1):
             a, b = int(bounds[k]), int(bounds[k + 1])
             if b - a < WORDS:
@@ -78,8 +74,7 @@ def _spans(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.nd
             # A span that is the shortest both ways counts once.
             end = end[onward[back[end]] != end]
             begin, end = np.append(begin, back[end]), np.append(onward[begin], end)
-            x, y = edges[begin] + a, edges[end] + a
-            value = (sums[y] - sums[x]) * np.uint64(0x9E3779B97F4A7C15) ^ (chained[y - 1] - chained[x])
+            value = run_hashes(hashes[a:b], edges[begin], edges[end])
             sentence = np.cumsum(last_word[a:b])[edges[1:] - 1] - last_word[edges[1:] + a - 1]
             yield first + k, value, begin, end - 1, ends[edges[1:] + a - 1] - offsets[k], sentence
 

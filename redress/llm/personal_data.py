@@ -39,7 +39,8 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 
-_TELLING = re.compile(r"\S*[0-9@]\S*(?:\s+\S*[0-9@]\S*)*")
+# Tried at the start of tokens only, and never again for a token that has been read.
+_TELLING = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+(?:\s++[^\s0-9@]*+[0-9@]\S*+)*+")
 _TOKEN = re.compile(r"\S+")
 _EDGE = "\"'`,;:!?.<>[]{}|*#$%&=~"
 _GROUP = re.compile(r"[0-9]+")

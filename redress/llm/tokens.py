@@ -106,6 +106,14 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values:
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 
+def run_hashes(hashes: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The hash of each run [begin, end) of word hashes in their order, whatever its place."""
+    up, down = _power_tables(len(hashes) + 1)
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * up[: len(hashes)], out=sums[1:])
+    return mix((sums[end] - sums[begin]) * down[begin])
+
+
 def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """``(hashes, bounds)``: text i has the word hashes ``hashes[bounds[i]:bounds[i + 1]]``."""
     starts, ends = word_bounds(data, offsets)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -226,6 +227,24 @@ def test_patterns_equal_plain_expressions():
         assert personal_data.pattern_spans(text) == plain_patterns(text)
 
 
+def test_long_words_beside_a_digit_take_linear_time():
+    text = f"7 {'x' * 1_000_000} {'y' * 1_000_000}5 a@b.cd"
+    started = time.perf_counter()
+    windows = list(personal_data._windows(text))
+    assert len(windows) == 2 and windows[1][1] == len(text)
+    assert time.perf_counter() - started < 1
+
+
+def test_reordered_rows_are_no_repeats(spark):
+    # Made-up table rows with the same cells in another order.
+    texts = {}
+    for k in range(25):
+        cells = [" ".join(f"c{k}x{j}x{i}" for i in range(7)) for j in range(3)]
+        texts |= {2 * k: " | ".join(cells), 2 * k + 1: " | ".join([cells[0], cells[2], cells[1]])}
+    rows = passages.remove_repeated_passages(documents(spark, texts)).collect()
+    assert {r.doc_id: r.text for r in rows} == texts
+
+
 def test_segment_model_finds_what_patterns_miss(spark):
     # Made-up personal data.
     rng = random.Random(2)
