@@ -9,7 +9,7 @@ distinct training value) is small enough to be kept with the model.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from redress.functions.numbers import round_ratio
@@ -28,11 +28,12 @@ def label_relief(e: DataFrame) -> DataFrame:
     """
     closed = e.filter(F.col("company_response").isin(list(CLOSED_RESPONSES)))
     relief = [r for r, v in CLOSED_RESPONSES.items() if v == 1]
-    return closed.select(
-        "complaint_id",
-        *[null_if_missing(F.col(f)).alias(f) for f in FEATURES],
-        F.col("company_response").isin(relief).cast("int").alias(LABEL),
-    )
+    return intake_features(closed, F.col("company_response").isin(relief).cast("int").alias(LABEL))
+
+
+def intake_features(rows: DataFrame, *more: Column) -> DataFrame:
+    """The complaint number and the eight intake features as the model reads them, then ``more`` columns."""
+    return rows.select("complaint_id", *[null_if_missing(F.col(f)).alias(f) for f in FEATURES], *more)
 
 
 def class_balance(rows: DataFrame) -> DataFrame:
@@ -115,3 +116,43 @@ def class_weights(train: DataFrame) -> DataFrame:
     counts = train.groupBy(LABEL).agg(F.count(F.lit(1)).alias("train_rows"))
     total = F.sum("train_rows").over(Window.partitionBy())
     return counts.withColumn("weight", total / (F.lit(2.0) * F.col("train_rows"))).orderBy(LABEL)
+
+
+def value_shares(training: DataFrame, new: DataFrame) -> DataFrame:
+    """Rows and shares of each feature value in two sets of model rows; NULL is a value like others."""
+    both = _long_form(training).withColumn("new", F.lit(0)).unionByName(_long_form(new).withColumn("new", F.lit(1)))
+    counts = both.groupBy("feature", "value").agg(F.count_if(F.col("new") == 0).alias("training_rows"), F.count_if(F.col("new") == 1).alias("new_rows"))
+    totals = counts.groupBy("feature").agg(F.sum("training_rows").alias("training_total"), F.sum("new_rows").alias("new_total"))
+    return counts.join(F.broadcast(totals), "feature").withColumns(
+        {
+            "training_share": F.when(F.col("training_total") > 0, F.col("training_rows") / F.col("training_total")),
+            "new_share": F.when(F.col("new_total") > 0, F.col("new_rows") / F.col("new_total")),
+        }
+    )
+
+
+def feature_drift(shares: DataFrame) -> DataFrame:
+    """Per feature, how far two sets of rows lie apart: 0 for the same mix of values, 1 for none in common.
+
+    ``unseen_share`` is the share of new rows with a value that no training row
+    has. Both are NULL when either set is empty. The differences are summed as
+    whole numbers, so the order of the rows changes nothing.
+    """
+    t, n, t_all, n_all = (F.col(c).cast("decimal(18,0)") for c in ("training_rows", "new_rows", "training_total", "new_total"))
+    unseen = F.when(F.col("value").isNotNull() & (F.col("training_rows") == 0), F.col("new_rows")).otherwise(F.lit(0))
+    sums = shares.groupBy("feature").agg(
+        F.sum("training_rows").alias("training_rows"),
+        F.sum("new_rows").alias("new_rows"),
+        F.sum(F.abs(t * n_all - n * t_all).cast("decimal(38,0)")).alias("apart"),
+        F.sum(unseen).alias("unseen"),
+    )
+    found = _feature_list(shares).join(sums, "feature", "left")
+    t_all, n_all = (F.coalesce(c, F.lit(0)) for c in ("training_rows", "new_rows"))
+    filled = (t_all > 0) & (n_all > 0)
+    return found.select(
+        "feature",
+        t_all.alias("training_rows"),
+        n_all.alias("new_rows"),
+        F.when(filled, F.col("apart").cast("double") / (F.lit(2.0) * t_all * n_all)).alias("drift"),
+        F.when(filled, F.col("unseen") / n_all).alias("unseen_share"),
+    )

@@ -9,11 +9,14 @@ and the largest recent volume are scalar subqueries, so no join is needed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from redress.functions.numbers import percent, round_score
 from redress.functions.text import risk_label
+from redress.schema import DEFAULT_START_DATE
 
 RECENT_DAYS = 90
 MIN_RECENT = 25
@@ -107,7 +110,11 @@ def risk_score(counts: DataFrame, min_recent: int = MIN_RECENT) -> DataFrame:
     recent untimely share, all unrounded; the score is rounded to one place.
     """
     scored = _growth(counts.filter(F.col("recent_90d") >= min_recent))
-    largest = scored.select(F.max("recent_90d")).scalar()
+    return _scored(scored, scored.select(F.max("recent_90d")).scalar())
+
+
+def _scored(counts: DataFrame, largest: Column, keep: Sequence[str] = ()) -> DataFrame:
+    """The report's columns for groups with their growth floor, after the columns to ``keep``."""
     r, p = F.col("recent_90d"), F.col("prior_90d")
     g = (r - p) / F.col("growth_floor")
     u = F.coalesce(_untimely_rate(), F.lit(0.0))
@@ -116,7 +123,8 @@ def risk_score(counts: DataFrame, min_recent: int = MIN_RECENT) -> DataFrame:
         + F.lit(GROWTH_WEIGHT) * F.least(F.greatest(g, F.lit(0.0)), F.lit(GROWTH_CAP)) / F.lit(GROWTH_CAP)
         + F.lit(UNTIMELY_WEIGHT) * F.least(u / F.lit(UNTIMELY_SATURATION), F.lit(1.0))
     )
-    return scored.select(
+    return counts.select(
+        *keep,
         "product",
         "issue",
         "recent_90d",
@@ -127,6 +135,61 @@ def risk_score(counts: DataFrame, min_recent: int = MIN_RECENT) -> DataFrame:
     )
 
 
+def scores_at_month_ends(e: DataFrame, start_date: str = DEFAULT_START_DATE, min_recent: int = MIN_RECENT) -> DataFrame:
+    """The risk report as it stood at each past month end, with the complaints of the 90 days after it.
+
+    A month end counts when both periods before it lie after ``start_date`` and
+    the 90 days after it are over. Each day's count goes to every month end
+    whose periods hold it, at most ten, so one pass scores all of them.
+    """
+    daily = e.groupBy("product", "issue", "date_received").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.lit(1) - F.col("is_timely")).alias("untimely")
+    ).checkpoint()
+    newest = daily.select(F.max("date_received")).scalar()
+    day = F.col("date_received")
+    months = F.sequence(F.trunc(F.date_sub(day, RECENT_DAYS), "month"), F.date_add(day, 2 * RECENT_DAYS - 1), F.expr("INTERVAL 1 MONTH"))
+    spread = daily.select("*", F.explode(months).alias("month")).withColumn("as_of", F.last_day("month"))
+    spread = spread.where(
+        (F.date_sub("as_of", 2 * RECENT_DAYS - 1) >= F.lit(start_date).cast("date")) & (F.date_add("as_of", RECENT_DAYS) <= newest)
+    )
+    age = F.datediff("as_of", day)
+    zero = F.lit(0).cast("long")
+
+    def total(column: str, first: int, last: int) -> Column:
+        return F.sum(F.when(age.between(first, last), F.col(column)).otherwise(zero))
+
+    counts = spread.groupBy("as_of", "product", "issue").agg(
+        total("n", 0, RECENT_DAYS - 1).alias("recent_90d"),
+        total("n", RECENT_DAYS, 2 * RECENT_DAYS - 1).alias("prior_90d"),
+        total("untimely", 0, RECENT_DAYS - 1).alias("recent_untimely"),
+        total("n", -RECENT_DAYS, -1).alias("next_90d"),
+    )
+    # The windows hold one row per product and issue.
+    month_end = Window.partitionBy("as_of")
+    counts = _growth(counts.where(F.col("recent_90d") >= min_recent)).withColumn("largest", F.max("recent_90d").over(month_end))
+    scored = _scored(counts, F.col("largest"), keep=["as_of", "next_90d"])
+    position = F.row_number().over(month_end.orderBy(F.col("risk_score").desc(), *_tie_order()))
+    return scored.select("as_of", "product", "issue", position.alias("position"), "recent_90d", "risk_score", "next_90d")
+
+
+def compare_reports(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Which pairs entered, stayed in or left the risk report, with their positions and scores in both.
+
+    Both reports are short. Grouping matches missing issues with each other, as no join would.
+    """
+    order = Window.orderBy(F.col("risk_score").desc(), *_tie_order())
+    both = before.withColumn("report", F.lit("before")).withColumn("position", F.row_number().over(order)).unionByName(
+        after.withColumn("report", F.lit("after")).withColumn("position", F.row_number().over(order))
+    )
+
+    def of(report: str, column: str) -> Column:
+        return F.max(F.when(F.col("report") == report, F.col(column))).alias(f"{column.removeprefix('risk_')}_{report}")
+
+    joined = both.groupBy("product", "issue").agg(*[of(report, column) for column in ("position", "risk_score") for report in ("before", "after")])
+    change = F.when(F.col("position_before").isNull(), "entered").when(F.col("position_after").isNull(), "left").otherwise("stayed")
+    return joined.withColumn("change", change)
+
+
 def emerging_risks(scores: DataFrame, limit: int = 25) -> DataFrame:
     """The ``limit`` highest rounded scores; ties by product, then issue with NULL first."""
     return scores.orderBy(F.col("risk_score").desc(), *_tie_order()).limit(limit)

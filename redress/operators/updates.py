@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from redress.operators import clean, sampling
-from redress.schema import CLEAN, DEFAULT_START_DATE
+from redress.schema import CLEAN, CLOSED_RESPONSES, DEFAULT_START_DATE, LABEL
 
 DELIVERY_ORDER = ["batch_id", "batch_line"]
 
@@ -53,3 +53,16 @@ def fold_into_sample(sample: DataFrame, batch_clean: DataFrame, k: int | None,
                      start_date: str = DEFAULT_START_DATE) -> DataFrame:
     """The lowest-hash sample of (existing sample + eligible batch rows); existing rows win."""
     return sampling.merge_into_sample(sample.select(*CLEAN), eligible_rows(batch_clean, start_date), k)
+
+
+def last_outcomes(updates: DataFrame) -> DataFrame:
+    """``(complaint_id, outcome_batch, received_relief)`` from each complaint's last valid line with a closing response."""
+    lines = clean.require_fields(clean.parse_fields(clean.to_canonical(updates, DELIVERY_ORDER)))
+    closed = clean.trim_text(lines).where(F.col("company_response").isin(list(CLOSED_RESPONSES)))
+    last = F.max(F.struct(*DELIVERY_ORDER, "company_response")).alias("last")
+    relief = [r for r, v in CLOSED_RESPONSES.items() if v == 1]
+    return closed.groupBy("complaint_id").agg(last).select(
+        "complaint_id",
+        F.col("last.batch_id").alias("outcome_batch"),
+        F.col("last.company_response").isin(relief).cast("int").alias(LABEL),
+    )
