@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from redress.llm.bloom import may_be_listed
 from redress.llm.frames import KeySpace, key_filter, may_hold, repeated_key_filter, unused_name
 from redress.llm.links import SMALL_BUCKET, groups, similar_links
 from redress.llm.tokens import mix, sequence_hashes, span_hashes, text_slices, word_bounds
@@ -261,9 +262,13 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     kept = firsts.groupBy("group").agg(F.min("first").alias("kept"), F.max("last").alias("last")).where("kept < last")
     repeated = firsts.join(kept.select("group", "kept"), "group").select("line", "kept")
     later = occurrences.join(repeated, "line").where(place > F.col("kept"))
-    later = later.groupBy(F.col("row").alias(key)).agg(F.collect_set("number").alias(gone))
+    later = stored(later.groupBy(F.col("row").alias(key)).agg(F.collect_set("number").alias(gone)), "later-matches")
 
-    joined = docs.withColumn(key, row_key).join(later, key, "left").drop(key)
+    # Only texts that may lose a line are shuffled.
+    changes = unused_name(docs, "changes")
+    marked = may_be_listed(docs.withColumn(key, row_key), key, later.select(key), changes)
+    whole = marked.where(~F.col(changes)).withColumn(gone, F.lit(None).cast(later.schema[gone].dataType))
+    joined = whole.unionByName(marked.where(changes).join(later, key, "left")).drop(key, changes)
     columns = [c for c in joined.columns if c != gone]
     schema = T.StructType([*docs.schema.fields, T.StructField(count, T.IntegerType())])
 

@@ -17,15 +17,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from redress.llm.bloom import computed_once, may_be_listed
 from redress.llm.frames import unused_name
 from redress.session import stored
 
-#: A block has this many 64-bit words, and a URL has one bit in each of them.
-BLOCK_WORDS = 4
-BITS_PER_URL = 16
-#: The filter never exceeds 2**20 blocks (32 MB). A list of over 16 million URLs passes more, and the join still decides.
-MAX_BLOCKS_LOG2 = 20
-
 
 class Rule(NamedTuple):
     """``verdict`` for URLs of ``host`` and its subdomains whose path starts with ``path``."""
@@ -64,51 +59,6 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[Rule]) -> tuple[Col
     return text, verdict
 
 
-def _places(url: Column, blocks_log2: int) -> tuple[Column, list[Column]]:
-    """The first word of the URL's block, and its bit in each word of the block."""
-    block = F.shiftrightunsigned(F.xxhash64(url), 64 - blocks_log2) if blocks_log2 else F.lit(0)
-    bits = F.xxhash64(url, F.lit("bits"))
-    return (block * BLOCK_WORDS).cast("int"), [
-        F.shiftrightunsigned(bits, 6 * k).bitwiseAND(F.lit(63)).cast("int") for k in range(BLOCK_WORDS)
-    ]
-
-
-def _one(bit: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("long"), bit)
-
-
-def bloom_filter(listed: DataFrame, url: str, blocks_log2: int) -> Column:
-    """The filter of all URLs in ``listed`` as one array of LONG words, computed once when a query needs it."""
-    first, bits = _places(F.col(url), blocks_log2)
-    set_bits = F.array(*[F.struct((first + k).alias("word"), _one(bit).alias("bits")) for k, bit in enumerate(bits)])
-    words = listed.select(F.inline(set_bits)).groupBy("word").agg(F.bit_or("bits").alias("bits"))
-    every = listed.sparkSession.range(BLOCK_WORDS << blocks_log2).select(F.col("id").cast("int").alias("word"))
-    words = every.join(words, "word", "left").select("word", F.coalesce("bits", F.lit(0)).alias("bits"))
-    in_order = F.array_sort(F.collect_list(F.struct("word", "bits")))
-    return words.agg(in_order.alias("words")).select(F.col("words.bits")).scalar()
-
-
-def _with(df: DataFrame, **columns: Column) -> DataFrame:
-    """``df`` and new columns that are computed once a row, however often filters and later columns use them."""
-    return df.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
-
-
-def may_be_listed(df: DataFrame, url: str, listed: DataFrame, flag: str) -> DataFrame:
-    """``df`` with ``flag``: false for most URLs that are not listed, never for one that is.
-
-    ``listed`` has distinct URLs in a column with the same name.
-    """
-    blocks = max(1, listed.count() * BITS_PER_URL // (64 * BLOCK_WORDS))
-    blocks_log2 = min(MAX_BLOCKS_LOG2, (blocks - 1).bit_length())
-    first, bits = _places(F.col(url), blocks_log2)
-    block = unused_name(df, "filter_block")
-    df = _with(df, **{block: F.slice(bloom_filter(listed, url, blocks_log2), first + 1, F.lit(BLOCK_WORDS))})
-    found = F.lit(True)
-    for k, bit in enumerate(bits):
-        found = found & (F.get(block, F.lit(k)).bitwiseAND(_one(bit)) != 0)
-    return _with(df, **{flag: F.coalesce(found, F.lit(False))}).drop(block)
-
-
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], listed: DataFrame, url: str = "url") -> DataFrame:
     """``pages`` with ``host``, ``path``, the ``rule`` that fits or null, and the ``verdict``: allow or block.
 
@@ -125,9 +75,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], listed: DataFrame, url:
     kept = [c for c in pages.columns if c.lower() not in new]
     # The URL goes along under a name of its own, as host or path may replace it.
     own = unused_name(pages, "own_url")
-    judged = _with(pages.select(*kept, pages[url].alias(own)), host=host_of(F.col(own)), path=path_of(F.col(own)))
+    judged = computed_once(pages.select(*kept, pages[url].alias(own)), host=host_of(F.col(own)), path=path_of(F.col(own)))
     rule, verdict = fitting_rule(F.col("host"), F.col("path"), rules)
-    judged = _with(judged, **{"rule": rule, fixed: verdict, key: canonical(F.col("host"), F.col("path"))})
+    judged = computed_once(judged, **{"rule": rule, fixed: verdict, key: canonical(F.col("host"), F.col("path"))})
     possible = unused_name(judged, "possible")
     judged = may_be_listed(judged, key, blocked, possible)
     asks = F.col(possible) & F.col(fixed).isNull()

@@ -6,7 +6,8 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import functions as F
 
-from redress.llm.url_filter import Rule, judge_urls, may_be_listed
+from redress.llm.bloom import may_be_listed
+from redress.llm.url_filter import Rule, judge_urls
 
 RULES = [Rule("allow", "org", "/"), Rule("block", "example.org", "/en/1"), Rule("block", "com", "/de/")]
 
