@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -158,62 +159,56 @@ def preview_panel_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return preview_panels(complaint_rows(spark, data_dir), e, metrics)
 
 
-def _risk_table(e: DataFrame) -> DataFrame:
-    """The emerging-risk report as a panel, one row per group and figure."""
-    report = risk.emerging_risks(risk.risk_score(risk.period_counts(e)))
-    names = [c for c in risk.RISK_COLUMNS if c not in ("product", "issue")]
+def _measures(report: DataFrame, panel: str, names: Sequence[str], order: Sequence[Column] = (), label: Column | None = None) -> DataFrame:
+    """One row per entry of a short report and measure in ``names``, with the entry's position and label."""
+    position = F.row_number().over(Window.orderBy(*order)) if order else F.lit(1)
+    entries = report.select(position.alias("position"), (F.lit(None) if label is None else label).cast("string").alias("label"), *names)
     stacked = ", ".join(f"'{n}', CAST({n} AS DOUBLE)" for n in names)
-    position = F.row_number().over(Window.orderBy(*risk_order())).cast("int")
-    label = F.concat(F.coalesce("product", F.lit("")), F.lit(" \u2014 "), F.coalesce("issue", F.lit("")))
-    numbered = report.select("*", position.alias("position"), label.alias("label"))
-    figures = numbered.selectExpr("position", "label", f"stack({len(names)}, {stacked}) AS (item, value)")
-    return figures.select(F.lit("risks").alias("panel"), "position", "item", "label", "value")
+    rows = entries.selectExpr("position", "label", f"stack({len(names)}, {stacked}) AS (item, value)")
+    return rows.select(F.lit(panel).alias("panel"), "position", "item", "label", "value")
 
 
-def dashboard_panels(view: DataFrame, e: DataFrame, model_metrics: DataFrame | None = None) -> DataFrame:
+def dashboard_panels(view: DataFrame, e: DataFrame) -> DataFrame:
     """Every dashboard panel for one filtered view of the analysis table ``e``, in long form.
 
-    Panels: ``kpis`` (complaints, companies, timely share, products),
-    ``trend`` (complaints per month), ``product_mix`` (12 largest products),
-    ``leading_issues`` (12 largest known issues) and ``company_table``
-    (25 largest companies with at least 25 complaints; value is the count and
-    the timely share is a second row per company under ``timely_pct``).
-    Two panels ignore the filters: ``risks`` (the emerging-risk report over
-    ``e``, one row per figure) and ``model`` (test rows, ROC AUC and F1 from the
-    relief model's metrics record, when given).
+    ``position`` and ``label`` tell the entry, ``item`` and ``value`` the
+    measure. Panels: ``kpis`` (one entry without a label), ``trend`` (months),
+    ``products``, ``issues`` and ``companies`` with the largest ones, and
+    ``risks``, the emerging-risk report over ``e``, which ignores the filters.
     """
-    kpis = _figures("kpis", reports.view_kpis(view), ["complaints", "companies", "timely_pct", "products"])
-    trend = _panel(reports.monthly_volume(view), "trend", "year_month", "complaints", [F.col("year_month")])
-    mix = _panel(
-        reports.top_products(view), "product_mix", "product", "complaints",
-        [F.col("complaints").desc(), F.col("product").asc_nulls_first()],
-    )
-    issues = _panel(
-        reports.top_issues(view), "leading_issues", "issue", "complaints",
-        [F.col("complaints").desc(), F.col("issue").asc()],
-    )
-    scorecard = reports.view_company_scorecard(view)
-    order = [F.col("complaints").desc(), F.col("company").asc()]
-    companies = _panel(scorecard, "company_table", "company", "complaints", order).unionByName(
-        _panel(scorecard, "company_table", "company", "timely_pct", order, F.lit("timely_pct"))
-    )
-    panels = kpis.unionByName(trend).unionByName(mix).unionByName(issues).unionByName(companies).unionByName(_risk_table(e))
-    if model_metrics is None:
-        return panels
-    return panels.unionByName(_figures("model", model_metrics, ["test_rows", "roc_auc", "f1"]))
+    largest = F.col("complaints").desc()
+    risks = risk.emerging_risks(risk.risk_score(risk.period_counts(e)))
+    pair = F.concat(F.coalesce("product", F.lit("")), F.lit(" \u2014 "), F.coalesce("issue", F.lit("")))
+    panels = [
+        _measures(reports.view_kpis(view), "kpis", ["complaints", "companies", "timely_pct", "products"]),
+        _measures(reports.monthly_volume(view), "trend", ["complaints"], [F.col("year_month")], F.col("year_month")),
+        _measures(reports.top_products(view), "products", ["complaints"], [largest, F.col("product").asc_nulls_first()], F.col("product")),
+        _measures(reports.top_issues(view), "issues", ["complaints"], [largest, F.col("issue")], F.col("issue")),
+        _measures(reports.view_company_scorecard(view), "companies", ["complaints", "timely_pct"], [largest, F.col("company")], F.col("company")),
+        _measures(risks, "risks", [c for c in risk.RISK_COLUMNS if c not in ("product", "issue")], risk_order(), pair),
+    ]
+    return reduce(DataFrame.unionByName, panels)
+
+
+def model_figures(e: DataFrame, root: str) -> DataFrame | None:
+    """``test_rows``, ``roc_auc`` and ``f1`` from the saved metrics record of a model trained on ``e``.
+
+    The dashboard shows them beside its panels; they are also written to
+    ``root`` as a record of their own. Where all closed complaints ended alike
+    there is no model and no record.
+    """
+    if features.label_relief(e).select(LABEL).distinct().count() < 2:
+        return None
+    train_model(e, f"{root}/model", f"{root}/outputs")
+    figures = exports.read_summary_json(e.sparkSession, f"{root}/outputs/model_metrics", MODEL_FIGURES)
+    exports.write_summary_json(figures, f"{root}/figures")
+    return figures
 
 
 def dashboard_view_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All dashboard panels for the dashboard's default filter choice, with the figures of a freshly trained model.
-
-    Where all closed complaints ended alike there is no model, and its panel is left out.
-    """
+    """All dashboard panels for the dashboard's default filter choice; the model's figures are written beside them."""
     e = stored(eligible_complaints(spark, data_dir).drop("narrative"), "dashboard")
-    metrics = None
-    if features.label_relief(e).select(LABEL).distinct().count() == 2:
-        root = fresh_dir(spark, "dashboard-model")
-        train_model(e, f"{root}/model", f"{root}/outputs")
-        metrics = exports.read_summary_json(spark, f"{root}/outputs/model_metrics", MODEL_FIGURES)
+    model_figures(e, fresh_dir(spark, "dashboard-model"))
     columns = ["year_month", "product", "issue", "company", "is_timely"]
     view = reports.filter_view(e, DASHBOARD_PRODUCTS, DASHBOARD_STATES, DASHBOARD_DATES).select(*columns)
-    return dashboard_panels(stored(view, "dashboard-view"), e, metrics)
+    return dashboard_panels(stored(view, "dashboard-view"), e)

@@ -1,4 +1,4 @@
-"""The dashboard's panels over a small analysis table."""
+"""The dashboard's panels and model figures over small analysis tables. All complaints are made up."""
 
 from __future__ import annotations
 
@@ -7,16 +7,43 @@ from datetime import date
 from rows import clean_rows
 
 from redress.plans import analytics
+from redress.sources import exports
 
 
-def test_dashboard_has_unfiltered_risks_and_model_figures(spark):
-    row = {"date_received": date(2025, 5, 1), "year_month": "2025-05", "company": "A", "is_timely": 1}
-    groups = [("Loan", "Fees", 30), ("Card", None, 40)]
-    rows = [row | {"complaint_id": 100 * k + n, "product": p, "issue": i} for k, (p, i, count) in enumerate(groups) for n in range(count)]
+def _complaints(groups, **more):
+    row = {"date_received": date(2025, 5, 1), "year_month": "2025-05", "is_timely": 1} | more
+    return [row | {"complaint_id": 1000 * k + n, "product": p, "issue": i, "company": c} for k, (p, i, c, count) in enumerate(groups) for n in range(count)]
+
+
+def test_every_panel(spark):
+    rows = _complaints([("Loan", "Fees", "A", 30), ("Card", None, "B", 40), ("Loan", "Rates", "B", 2)])
+    rows[0] |= {"year_month": "2025-04", "is_timely": 0}
     e = clean_rows(spark, rows)
-    metrics = spark.createDataFrame([(20, 0.75, 0.5)], "test_rows long, roc_auc double, f1 double")
-    found = analytics.dashboard_panels(e.where("product = 'Loan'"), e, metrics).collect()
-    assert {(r.item, r.value) for r in found if r.panel == "model"} == {("test_rows", 20.0), ("roc_auc", 0.75), ("f1", 0.5)}
-    risks = {(r.position, r.label, r.item): r.value for r in found if r.panel == "risks"}
+    found = analytics.dashboard_panels(e.where("product = 'Loan'"), e).collect()
+    assert found[0].asDict().keys() == {"panel", "position", "item", "label", "value"}
+    panels = {(r.panel, r.position, r.item): (r.label, r.value) for r in found}
+    assert len(panels) == len(found)
+    assert {k: v for k, v in panels.items() if k[0] != "risks"} == {
+        ("kpis", 1, "complaints"): (None, 32.0), ("kpis", 1, "companies"): (None, 2.0),
+        ("kpis", 1, "timely_pct"): (None, panels["kpis", 1, "timely_pct"][1]), ("kpis", 1, "products"): (None, 1.0),
+        ("trend", 1, "complaints"): ("2025-04", 1.0), ("trend", 2, "complaints"): ("2025-05", 31.0),
+        ("products", 1, "complaints"): ("Loan", 32.0),
+        ("issues", 1, "complaints"): ("Fees", 30.0), ("issues", 2, "complaints"): ("Rates", 2.0),
+        ("companies", 1, "complaints"): ("A", 30.0), ("companies", 1, "timely_pct"): ("A", panels["companies", 1, "timely_pct"][1]),
+    }
+    assert 96 < panels["kpis", 1, "timely_pct"][1] < 97 and 96 < panels["companies", 1, "timely_pct"][1] < 97
+    risks = {k[1:]: v for k, v in panels.items() if k[0] == "risks"}
     assert len(risks) == 10
-    assert risks[1, "Card \u2014 ", "recent_90d"] == 40 and risks[2, "Loan \u2014 Fees", "recent_90d"] == 30
+    # The one late answer puts the loans first.
+    assert risks[1, "recent_90d"] == ("Loan \u2014 Fees", 30.0) and risks[2, "recent_90d"] == ("Card \u2014 ", 40.0)
+
+
+def test_model_figures_are_a_record_of_their_own(spark, tmp_path):
+    explained = _complaints([("Loan", "Fees", "A", 40)], company_response="Closed with explanation")
+    relieved = _complaints([("Card", "Rates", "B", 60)], company_response="Closed with monetary relief")
+    rows = [r | {"complaint_id": k} for k, r in enumerate(explained + relieved)]
+    assert analytics.model_figures(clean_rows(spark, rows[:40]), str(tmp_path / "one")) is None
+    figures = analytics.model_figures(clean_rows(spark, rows), str(tmp_path / "two"))
+    assert [tuple(r) for r in figures.collect()] == [(20, 1.0, 1.0)]
+    saved = exports.read_summary_json(spark, str(tmp_path / "two" / "figures"), analytics.MODEL_FIGURES)
+    assert [tuple(r) for r in saved.collect()] == [(20, 1.0, 1.0)]
