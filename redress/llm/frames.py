@@ -81,14 +81,18 @@ def may_hold(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 class KeySpace(NamedTuple):
-    """How repeated keys are searched: in ``2**part_bits`` parts, told apart by 32 more bits in each."""
+    """How repeated keys are searched: in ``2**part_bits`` parts, told apart by 32 more bits in each.
+
+    The filter of those found has ``2**filter_bits`` bits.
+    """
 
     part_bits: int
+    filter_bits: int
 
     @classmethod
     def of(cls, keys: int) -> KeySpace:
-        """For about so many keys: a part has up to four million, whatever their number."""
-        return cls(max(6, (keys >> 22).bit_length()))
+        """For about so many keys: a part has up to four million, whatever their number, and a key two to four bits in the filter."""
+        return cls(max(6, (keys >> 22).bit_length()), min(MAX_FILTER_BITS, max(16, keys.bit_length() + 1)))
 
     def fingerprints(self, keys: np.ndarray) -> np.ndarray:
         """What the filter of repeated keys knows of each key, as a number for ``may_hold``."""
@@ -139,4 +143,4 @@ def repeated_key_filter(df: DataFrame, keys_of: Callable[[pa.RecordBatch], Itera
         return pa.table({"key": keys.view(np.int64)})
 
     found = df.mapInArrow(pack, "part int, keys binary").groupBy("part").applyInArrow(repeated, "key long")
-    return key_filter(found, "key", min(MAX_FILTER_BITS, space.part_bits + 22))
+    return key_filter(found, "key", space.filter_bits)
