@@ -61,7 +61,7 @@ def test_scorecard_minimum(spark):
 
 
 def test_filter_view_ignores_empty_choices(spark):
-    rows = [dict(complaint_id=i, product="P", state=s, date_received=dt.date(2025, 1, 1 + i))
+    rows = [dict(complaint_id=i, product="P", state=s, date_received=dt.date(2025, 1, 1 + i), year_month="2025-01")
             for i, s in enumerate(["CA", None, "tx"])]
     e = clean_rows(spark, rows)
     assert reports.filter_view(e, [], [], ("2025-01-01", None)).count() == 3
