@@ -47,6 +47,11 @@ def word_count(col: Column) -> Column:
     return F.coalesce(F.regexp_count(spaced, F.lit("[^ ]+")), F.lit(0)).cast("int")
 
 
+def narrative_words(col: Column) -> Column:
+    """The words of a narrative in order: runs of letters and marks in any case, without redactions (``XXXX``)."""
+    return F.filter(F.regexp_extract_all(F.lower(col), F.lit(r"[\p{L}\p{M}]+"), F.lit(0)), lambda w: ~w.rlike("^x+$"))
+
+
 def first_words(col: Column, n: int) -> Column:
     """The first ``n`` words of ``col`` joined by single spaces."""
     words = F.filter(F.split(col, WHITESPACE_CLASS + "+"), lambda w: w != "")

@@ -20,15 +20,15 @@ MIN_FREQUENCY = 20
 RARE_SUFFIX = "infrequent"
 
 
-def label_relief(e: DataFrame) -> DataFrame:
-    """Closed complaints with the eight intake features and ``received_relief``.
+def label_relief(e: DataFrame, *more: str) -> DataFrame:
+    """Closed complaints with the eight intake features, ``received_relief`` and ``more`` columns.
 
     Only the three exact closing responses are kept. Features that are empty
     or a missing-value token are NULL, as when the model reads the export.
     """
     closed = e.filter(F.col("company_response").isin(list(CLOSED_RESPONSES)))
     relief = [r for r, v in CLOSED_RESPONSES.items() if v == 1]
-    return intake_features(closed, F.col("company_response").isin(relief).cast("int").alias(LABEL))
+    return intake_features(closed, F.col("company_response").isin(relief).cast("int").alias(LABEL), *[F.col(c) for c in more])
 
 
 def intake_features(rows: DataFrame, *more: Column) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from redress.functions.numbers import percent
+from redress.functions.text import narrative_words
 from redress.operators.clean import trim_text
 from redress.schema import CANONICAL, CLOSED_RESPONSES, REQUIRED
 
@@ -120,9 +121,8 @@ def distinctive_terms(e: DataFrame, pairs: DataFrame, recent_start: Column, k: i
     match = F.col("recent") & (F.col("product") == F.col("of_product")) & F.col("issue").eqNullSafe(F.col("of_issue"))
     told = told.join(pairs, match, "left")
     pair = F.when(F.col("of_product").isNotNull(), F.struct("of_product", "of_issue"))
-    words = F.array_distinct(F.regexp_extract_all(F.lower("narrative"), F.lit(r"[\p{L}\p{M}]+"), F.lit(0)))
     # The empty word stands for the narrative itself.
-    words = F.concat(F.array(F.lit("")), F.filter(words, lambda w: ~w.rlike("^x+$")))
+    words = F.concat(F.array(F.lit("")), F.array_distinct(narrative_words(F.col("narrative"))))
     counts = told.select(pair.alias("pair"), F.explode(words).alias("word")).groupBy("pair", "word").agg(F.count(F.lit(1)).alias("n"))
     by_word = counts.groupBy("word").agg(
         F.sum("n").alias("overall"), F.collect_list(F.when(F.col("pair").isNotNull(), F.struct("pair", "n"))).alias("of_pairs")

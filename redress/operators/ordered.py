@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _ranged(df: DataFrame, order: Sequence[str]) -> DataFrame:
+def range_partitions(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """``df`` spread over partitions in ``order``, each row with its partition's number ``_part``."""
     return df.repartitionByRange(*order).checkpoint().withColumn("_part", F.spark_partition_id())
 
 
@@ -27,7 +28,7 @@ def _offsets(tagged: DataFrame, value) -> DataFrame:
 
 def number_rows(df: DataFrame, order: Sequence[str], out: str = "position") -> DataFrame:
     """Add ``out``: 1, 2, ... in ``order``, which must be unique."""
-    tagged = _ranged(df, order)
+    tagged = range_partitions(df, order)
     local = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
     numbered = tagged.join(F.broadcast(_offsets(tagged, F.lit(1))), on="_part")
     return numbered.withColumn(out, (F.col("_offset") + local).cast("long")).drop("_part", "_offset")
@@ -35,7 +36,7 @@ def number_rows(df: DataFrame, order: Sequence[str], out: str = "position") -> D
 
 def running_sum(df: DataFrame, order: Sequence[str], value: str, out: str) -> DataFrame:
     """Add ``out``: the sum of ``value`` over all rows up to and including this one in ``order``."""
-    tagged = _ranged(df, order)
+    tagged = range_partitions(df, order)
     local = F.sum(value).over(
         Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )

@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from redress.functions.numbers import round_ratio
 from redress.operators import features, metrics, sampling
 from redress.operators.model import ReliefModel, fit_relief_model, top_features
 from redress.plans.cleaning import eligible_complaints
-from redress.schema import DEFAULT_MODEL_ROWS, FEATURES, LABEL, RANDOM_STATE
-from redress.session import fresh_dir
+from redress.schema import CLOSED_RESPONSES, DEFAULT_MODEL_ROWS, FEATURES, LABEL, RANDOM_STATE
+from redress.session import fresh_dir, stored
 from redress.sources import exports
 from redress.sources.store import write_version
 
@@ -23,6 +24,9 @@ MODEL_DESCRIPTION = "one-hot encoded categorical features + class-weighted logis
 MODEL_PURPOSE = "forecast whether a closed complaint receives monetary or non-monetary relief"
 POSITIVE_CLASS = "closed with monetary or non-monetary relief"
 OPEN_RESPONSE = "In progress"
+RELIEF_RESPONSES = [response for response, relief in CLOSED_RESPONSES.items() if relief]
+#: Metrics need less exact coefficients than a model that is kept.
+BACKTEST_TOLERANCE = 1e-8
 
 
 def _model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,3 +193,55 @@ def score_open_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     e = eligible_complaints(spark, data_dir)
     train_model(e, f"{root}/model", f"{root}/outputs")
     return spark.read.parquet(write_version(score_open(e, ReliefModel.load(spark, f"{root}/model")), f"{root}/scores"))
+
+
+def relief_workload_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each company's open complaints are likely to end in relief, beside its past relief rate.
+
+    The class weights that balance the training also raise the probability of
+    relief, so the training rows' real odds are put back first.
+    """
+    e = eligible_complaints(spark, data_dir)
+    train = features.holdout_by_id(features.label_relief(e)).filter(F.col("split") == "train").drop("split").checkpoint()
+    sizes = {r[LABEL]: r["count"] for r in train.groupBy(LABEL).count().collect()}
+    filed = F.col("company").alias("filed_company")
+    scored = fit_relief_model(train).score(features.intake_features(e.filter(F.col("company_response") == OPEN_RESPONSE), filed))
+    likely, unlikely = F.col("probability") * sizes[1], (1 - F.col("probability")) * sizes[0]
+    forecast = scored.groupBy(F.col("filed_company").alias("company")).agg(
+        F.count(F.lit(1)).alias("open_complaints"), F.sum(likely / (likely + unlikely)).alias("expected_relief")
+    )
+    closed = e.filter(F.col("company_response").isin(list(CLOSED_RESPONSES)))
+    past = closed.groupBy("company").agg(F.avg(F.col("company_response").isin(RELIEF_RESPONSES).cast("int")).alias("past_relief_rate"))
+    return forecast.join(past, "company", "left")
+
+
+def backtest_quarters(rows: DataFrame) -> DataFrame:
+    """Train on the model rows before each calendar quarter, test on those of the quarter; one row of metrics each.
+
+    ``rows`` has the intake features, ``received_relief`` and ``date_received``.
+    Quarters whose past holds one outcome only are left out. The quarters are
+    few, and each needs a model of its own, so they are trained one by one.
+    """
+    rows = rows.withColumn("quarter", F.trunc("date_received", "quarter")).drop("date_received").checkpoint()
+    sizes = rows.groupBy("quarter").agg(F.count(F.lit(1)).alias("n"), F.sum(LABEL).alias("relieved")).orderBy("quarter").collect()
+    found, n, relieved = [], 0, 0
+    for size in sizes:
+        if 0 < relieved < n:
+            of_quarter = F.col("quarter") == F.lit(size.quarter)
+            model = fit_relief_model(rows.filter(F.col("quarter") < F.lit(size.quarter)).drop("quarter"), tol=BACKTEST_TOLERANCE)
+            scored = stored(model.score(rows.filter(of_quarter)).select(LABEL, "prediction", F.round("probability", 3).alias("probability")), "backtest")
+            figures = metrics.binary_metrics(metrics.confusion(scored)).first()
+            auc = metrics.roc_auc(scored, "probability").first()
+            found.append((size.quarter, n, size.n, size.relieved, *figures, *auc))
+        n, relieved = n + size.n, relieved + size.relieved
+    schema = "quarter date, training_rows long, test_rows long, relieved long, accuracy double, precision double, recall double, f1 double, roc_auc double"
+    rate = round_ratio(F.col("relieved"), F.col("test_rows"), 4).alias("positive_rate")
+    return rows.sparkSession.createDataFrame(found, schema).select(
+        "quarter", "training_rows", "test_rows", rate, "accuracy", "precision", "recall", "f1", "roc_auc"
+    )
+
+
+def backtest_relief_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the relief model would have done in every past quarter, had it known only what came before."""
+    e = eligible_complaints(spark, data_dir)
+    return backtest_quarters(features.label_relief(e, "date_received"))

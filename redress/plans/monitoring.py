@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from redress.operators import clean, features, metrics, monitoring, risk, updates
+from redress.operators import clean, deliveries, features, metrics, monitoring, risk, updates
 from redress.operators.model import fit_relief_model
 from redress.plans.cleaning import clean_complaints, conformed_lines, eligible_complaints
 from redress.plans.modeling import score_open
@@ -84,3 +84,15 @@ def quarantine_extract_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = monitoring.changed_columns(parsed, dropped.where(F.col("reason") == "repeat"))
     found = dropped.join(quarantine.select("row_id", "source_file"), "row_id").join(changes, "row_id", "left")
     return found.select("row_id", "source_file", "complaint_id", "reason", "kept_row_id", "changed_columns")
+
+
+def validate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Broken columns and renamed categories: each column of every extract file and update batch beside all earlier ones."""
+    lines = deliveries.delivered_lines(complaint_rows(spark, data_dir), complaint_updates(spark, data_dir))
+    return deliveries.check_deliveries(lines)
+
+
+def complaint_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered version of each complaint, so that a later outcome replaces an earlier state but both stay on record."""
+    lines = deliveries.delivered_lines(complaint_rows(spark, data_dir), complaint_updates(spark, data_dir))
+    return spark.read.parquet(write_version(deliveries.complaint_versions(lines), fresh_dir(spark, "complaint-versions")))
