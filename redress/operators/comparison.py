@@ -36,7 +36,7 @@ def volume_drivers(e: DataFrame, k: int = DRIVERS) -> DataFrame:
     recent, prior = (F.when(held(day, newest), F.col("n")).otherwise(F.lit(0)) for held in (in_recent_period, in_prior_period))
     counts = daily.where(in_recent_period(day, newest) | in_prior_period(day, newest)).groupBy(*DIMENSIONS).agg(
         F.sum(recent).alias("recent"), F.sum(prior).alias("prior")
-    )
+    ).checkpoint()
     before = counts.select(F.sum("prior")).scalar()
     groups = counts.cube(*DIMENSIONS).agg(
         F.concat_ws(",", *[F.when(F.grouping(d) == 0, F.lit(d)) for d in DIMENSIONS]).alias("dimensions"),
