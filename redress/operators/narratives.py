@@ -55,9 +55,12 @@ def suggest_products(e: DataFrame, new: DataFrame) -> DataFrame:
     word counts stay in a table. Margin and evidence are NULL with one product.
     """
     told = _distinct_words(e, "product")
-    words = told.select("product", F.explode("words").alias("word")).groupBy("product", "word").agg(F.count(F.lit(1)).alias("n")).checkpoint()
-    totals = words.groupBy("product").agg(F.sum("n").alias("total"))
-    products = told.groupBy("product").agg(F.count(F.lit(1)).alias("narratives")).join(totals, "product").checkpoint()
+    # The empty word stands for the narrative itself.
+    told = told.select("product", F.explode(F.concat(F.array(F.lit("")), "words")).alias("word"))
+    counts = told.groupBy("product", "word").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    words = counts.where("word <> ''")
+    narratives, total = (F.sum(F.when(part, F.col("n")).otherwise(F.lit(0))) for part in (F.col("word") == "", F.col("word") != ""))
+    products = counts.groupBy("product").agg(narratives.alias("narratives"), total.alias("total")).checkpoint()
     every = products.select(F.sum("narratives")).scalar()
     known = words.select(F.countDistinct("word")).scalar()
     table = products.select(
@@ -65,8 +68,7 @@ def suggest_products(e: DataFrame, new: DataFrame) -> DataFrame:
     ).agg(F.array_sort(F.collect_list(F.struct("product", "prior", "total"))).alias("products")).checkpoint()
 
     categories = table.select("products").scalar()
-    counts = F.map_from_entries(F.collect_list(F.struct("product", "n")))
-    by_word = words.groupBy("word").agg(counts.alias("counts")).withColumn("products", categories)
+    by_word = words.groupBy("word").agg(F.map_from_entries(F.collect_list(F.struct("product", "n"))).alias("counts")).withColumn("products", categories)
     # One more than the narratives with the word, for each product in order.
     by_word = by_word.select("word", F.transform("products", lambda p: F.coalesce(F.col("counts")[p["product"]], F.lit(0)) + F.lit(1)).alias("n"))
     asked = _distinct_words(new, "complaint_id", F.col("product").alias("filed_product")).checkpoint()
