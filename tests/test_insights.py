@@ -8,11 +8,13 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from oracle import assert_same
 from rows import clean_rows
 
 from redress.operators import comparison, narratives
 from redress.plans import insights, modeling
 from redress.plans.cleaning import clean_complaints, eligible_complaints
+from redress.plans.reference_sql import reference_sql
 from redress.plans.updates import clean_update_batches
 
 NEWEST = dt.date(2025, 6, 30)
@@ -52,6 +54,13 @@ def test_peers_with_the_same_business(spark):
     assert alone == (3, 1 / 3, 1 / 3, 1.0, None, None, None)
 
 
+def test_peers_of_large_companies_match_the_sql(spark, sf001):
+    # The smaller tables hold no company with enough complaints.
+    found = insights.company_peer_comparison(spark, sf001)
+    assert found.count() > 1
+    assert_same(found, sf001, reference_sql("company_peer_comparison"))
+
+
 def test_form_letters_are_equal_but_for_case_digits_and_redactions(spark):
     old, before = NEWEST - dt.timedelta(400), NEWEST - dt.timedelta(100)
     rows = [
