@@ -8,6 +8,7 @@ from rows import clean_rows
 
 from redress.operators import features, metrics
 from redress.operators.model import ReliefModel, fit_relief_model, top_features
+from redress.plans import modeling
 from redress.schema import FEATURES, LABEL
 
 
@@ -117,6 +118,13 @@ def test_unseen_values_set_no_indicator_and_reload_is_identical(spark, small_pro
     assert len(top) == 2 * min(15, len(model.indicators))
 
 
+def test_roundtrip_prepares_the_model_rows_once(spark, small_problem, monkeypatch):
+    read = []
+    monkeypatch.setattr(modeling, "_model_rows", lambda session, data_dir: read.append(data_dir) or small_problem)
+    found = modeling.relief_model_roundtrip(spark, "made-up").collect()
+    assert read == ["made-up"] and sorted(r.complaint_id for r in found) == list(range(0, 600, 5))
+
+
 def _confusion(spark, tp, fp, fn, tn):
     return spark.createDataFrame([(tp, fp, fn, tn)], "tp long, fp long, fn long, tn long")
 
