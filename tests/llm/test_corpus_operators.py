@@ -86,6 +86,24 @@ def test_lines_match_by_their_words(spark):
     assert found == {1: (texts[1], 0), 2: (f"{other}\n", 2), 3: ("All rights\n", 1)}
 
 
+def test_only_lines_that_may_match_are_searched():
+    """Lines of few different words share many pairs of them, and yet most are left out; no match is."""
+    rng = random.Random(5)
+    texts = [" ".join(f"w{rng.randrange(300)}" for _ in range(rng.choice([1, 2, 4, 5, 6, 8, 15, 17, 19, 21, 40]))) for _ in range(3000)]
+    texts += [edited(text, k, 0.1) for k, text in enumerate(texts[:300])]
+    (found,) = lines._line_slices(pa.array(["\n".join(texts)]))
+    searched = {}
+    for line, _, key, shared in lines._keys(found):
+        _, of_key, count = np.unique(key, return_inverse=True, return_counts=True)
+        for at in lines._searched(line, shared, count[of_key] > 1):
+            searched.setdefault(int(line[at]), set()).add(int(key[at]))
+    sets = [frozenset(text.split()) for text in texts]
+    assert len(searched) < 1500
+    for (i, a), (j, b) in itertools.combinations(enumerate(sets), 2):
+        if a != b and similar(a, b, 80):
+            assert searched.get(i, set()) & searched.get(j, set())
+
+
 def test_random_short_lines_equal_brute_force(spark):
     rng = random.Random(8)
     texts = {k: "\n".join(" ".join(rng.choices("abcdefghijkl", k=rng.randint(0, 14))) for _ in range(4)) for k in range(60)}
