@@ -46,6 +46,9 @@ def test_scores_at_month_ends_equal_the_report_of_that_day(spark, sf001):
             then = risk.emerging_risks(risk.risk_score(risk.period_counts(until)), 10_000).collect()
             now = scores.where(F.col("as_of") == F.lit(day)).orderBy("position").collect()
             assert [(r.product, r.issue, r.recent_90d, r.risk_score) for r in now] == [(r.product, r.issue, r.recent_90d, r.risk_score) for r in then]
+    # Plans of later tests would read the cached rows.
+    scores.unpersist()
+    e.unpersist()
 
 
 def test_compared_reports_match_missing_issues(spark):
