@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import re
+import threading
 from collections import Counter, defaultdict
 
 import pytest
@@ -134,6 +135,19 @@ def test_backtest_learns_from_the_past_only(spark):
     assert tuple(modeling.backtest_quarters(table.where("date_received < '2024-09-01'")).first()) == found[0]
 
 
+def test_quarters_are_trained_side_by_side(spark, monkeypatch):
+    both = threading.Barrier(2, timeout=60)
+
+    def train(rows, **options):
+        both.wait()
+        raise InterruptedError("two trainings have started")
+
+    monkeypatch.setattr(modeling, "fit_stored_rows", train)
+    rows = [(1, dt.date(2024, 1, 1)), (0, dt.date(2024, 1, 2)), (1, dt.date(2024, 4, 1)), (0, dt.date(2024, 7, 1))]
+    with pytest.raises(InterruptedError, match="two trainings"):
+        modeling.backtest_quarters(spark.createDataFrame(rows, "received_relief int, date_received date"))
+
+
 def test_expected_relief_is_at_most_the_open_complaints(spark, sf001):
     found = modeling.relief_workload_forecast(spark, sf001).collect()
     still_open = eligible_complaints(spark, sf001).where("company_response = 'In progress'")
