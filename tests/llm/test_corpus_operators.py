@@ -104,6 +104,17 @@ def test_only_lines_that_may_match_are_searched():
             assert searched.get(i, set()) & searched.get(j, set())
 
 
+def test_lines_of_one_class_are_not_searched_again(spark):
+    """Only a key that lines of different classes have is left, with all of its lines."""
+    one, two, three = 1 << 60, 2 << 60, 3 << 60
+    rows = [(1, [one, two]), (2, [one, three]), (3, [two]), (4, [three]), (5, [three])]
+    schema = "id long, text string, size int, sketch long, sketch_2 long, keys array<long>, places array<int>"
+    searched = spark.createDataFrame([(i, "", 9, 0, 0, keys, list(range(len(keys)))) for i, keys in rows], schema)
+    classes = spark.createDataFrame([(2, 1), (1, 1), (4, 1), (5, 1)], "id long, group long")
+    found = lines._open_members(searched, classes)
+    assert sorted((r.key, r.id, r.place, r.group) for r in found.collect()) == [(two, 1, 1, 1), (two, 3, 0, 3)]
+
+
 def test_random_short_lines_equal_brute_force(spark):
     rng = random.Random(8)
     texts = {k: "\n".join(" ".join(rng.choices("abcdefghijkl", k=rng.randint(0, 14))) for _ in range(4)) for k in range(60)}
