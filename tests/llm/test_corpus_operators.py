@@ -14,7 +14,8 @@ from llm_docs import documents, prose
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from redress.llm import contamination, language, lines, mixing, near_duplicates, nearest, passages, personal_data, quality, secrets, tokens
+from redress.llm import contamination, language, lines, links, mixing, near_duplicates, nearest, passages, personal_data, quality, secrets, tokens
+from redress.session import stored
 
 
 def shingles(text, n=5):
@@ -104,6 +105,18 @@ def test_only_lines_that_may_match_are_searched():
             assert searched.get(i, set()) & searched.get(j, set())
 
 
+def test_groups_are_complete_as_soon_as_they_are_stars(spark, monkeypatch):
+    """Links in several partitions that form chains, stars and rings; a search for stars alone takes no round."""
+    steps = []
+    monkeypatch.setattr(links, "stored", lambda df, label: steps.append(label) or stored(df, label))
+    pairs = [(k, k + 1) for k in range(1, 30)] + [(100, k) for k in range(101, 110)] + [(203, 201), (201, 202), (202, 203), (7, 7)]
+    found = links.groups(spark.createDataFrame(pairs, "a long, b long").repartition(5))
+    expected = {k: 1 for k in range(2, 31)} | {k: 100 for k in range(101, 110)} | {202: 201, 203: 201}
+    assert sorted(map(tuple, found.collect())) == sorted(expected.items())
+    steps.clear()
+    assert links.groups(found.toDF("a", "b")).count() == len(expected) and len(steps) == 1
+
+
 def test_lines_of_one_class_are_not_searched_again(spark):
     """Only a key that lines of different classes have is left, with all of its lines."""
     one, two, three = 1 << 60, 2 << 60, 3 << 60
