@@ -6,6 +6,7 @@ import itertools
 import random
 import re
 import time
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from redress.llm import contamination, language, lines, links, mixing, near_duplicates, nearest, passages, personal_data, quality, secrets, tokens
-from redress.session import stored
+from redress.session import shared_root, stored, stored_result
 
 
 def shingles(text, n=5):
@@ -117,6 +118,38 @@ def test_groups_are_complete_as_soon_as_they_are_stars(spark, monkeypatch):
     assert links.groups(found.toDF("a", "b")).count() == len(expected) and len(steps) == 1
 
 
+def test_searches_free_what_they_store_on_the_way(spark):
+    """Only tables that the returned rows are read from stay on disk."""
+    root = Path(shared_root(spark).removeprefix("file:")) / "redress"
+    text = prose(71, 60)
+    docs = documents(spark, {1: text, 2: edited(text, 3, 0.03), 3: text, 4: prose(72, 60)})
+    for search, tables in ((lines.remove_repeated_lines, ["later-matches"]), (near_duplicates.near_duplicate_groups, ["near-duplicates", "signatures"])):
+        before = set(root.glob("*"))
+        found = search(docs)
+        assert sorted(path.name.rpartition("-")[0] for path in set(root.glob("*")) - before) == tables
+        assert found.count() == 4
+
+
+def test_a_stored_result_frees_its_steps_and_not_those_around_it(spark):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before, steps = spark.conf.get(setting, None), []
+
+    def step(rows):
+        steps.append(stored(spark.range(rows), "step"))
+        return steps[-1]
+
+    def inner():
+        return step(3).union(step(4))
+
+    def outer():
+        result = stored_result(spark, lambda: step(2).union(stored_result(spark, inner, "inner")), "middle")
+        return result.union(step(1))
+
+    assert stored_result(spark, outer, "outer").count() == 10
+    assert spark.conf.get(setting, None) == before
+    assert not any(Path(path.removeprefix("file:")).exists() for df in steps for path in df.inputFiles())
+
+
 def test_lines_of_one_class_are_not_searched_again(spark):
     """Only a key that lines of different classes have is left, with all of its lines."""
     one, two, three = 1 << 60, 2 << 60, 3 << 60
